@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -26,12 +27,16 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.generic):
+        return _norm(v.item(), digits)
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if v is pd.NaT or v is pd.NA:
+        return None
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
