@@ -124,14 +124,10 @@ def comment_sentence_grid(spark: SparkSession, data_dir: str, sentences: int = 1
     return out.select("id", F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"), rows.alias("grid"))
 
 
-def comment_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean tokens replaced by their lemma (vocabulary words over 3 characters ending in 's')."""
-    df = with_clean_text(comments(spark, data_dir))
-    vocab = build_vocabulary(df)
-    lemmas = vocab.where((F.length("word") > 3) & F.col("word").endswith("s")) \
-        .select("word", F.expr("substring(word, 1, length(word) - 1)").alias("lemma"))
+def lemmatize(df: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """(id, lemmatized): each clean_text token replaced by its lemma from (word, lemma), else kept."""
     toks = explode_tokens(df, "id", F.split("clean_text", " "))
-    j = toks.join(lemmas, "word", "left").withColumn("out", F.coalesce("lemma", "word"))
+    j = toks.join(lemmas.select("word", "lemma"), "word", "left").withColumn("out", F.coalesce("lemma", "word"))
     return j.groupBy("id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "out"))), lambda s: s["out"]), " ")
         .alias("lemmatized"))
@@ -431,14 +427,6 @@ def comment_word_frequencies(spark: SparkSession, data_dir: str, k: int = 20) ->
     return top.select("label", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
-def stand_in_vectors(vocab: DataFrame) -> DataFrame:
-    """Word-vector table built from the vocabulary: lower-cased odd-id words -> [len, 1, -1, word_id]."""
-    odd = vocab.where("in_vocabulary AND word_id % 2 = 1").select(F.lower("word").alias("w"), "word_id")
-    best = odd.groupBy("w").agg(F.min("word_id").alias("word_id"))
-    return best.select("w", F.array(F.length("w").cast("float"), F.lit(1.0).cast("float"),
-                                    F.lit(-1.0).cast("float"), F.col("word_id").cast("float")).alias("vector"))
-
-
 def align_embeddings(vocab: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
     """A vector per vocabulary word: exact, lower-case, then title-case match, else zeros."""
     v = vectors.select(F.col("w").alias("__w"), F.col("vector").alias("__v"))
@@ -454,19 +442,13 @@ def align_embeddings(vocab: DataFrame, vectors: DataFrame, dim: int) -> DataFram
     return df.select("word_id", "word", matched.alias("matched"), vec.alias("vector"))
 
 
-def comment_embedding_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A word vector per vocabulary id, matched exactly, then lower-cased, then title-cased, else zeros."""
-    vocab = build_vocabulary(comments(spark, data_dir)).where("in_vocabulary")
-    return align_embeddings(vocab, stand_in_vectors(vocab), 4)
+def combine_embeddings(a: DataFrame, b: DataFrame, key: str = "word_id") -> DataFrame:
+    """Concatenate aligned vectors of two sources per key."""
+    return a.select(key, F.col("vector").alias("__a")).join(b.select(key, F.col("vector").alias("__b")), key) \
+        .select(key, F.concat("__a", "__b").alias("vector"))
 
 
-def comment_embedding_combine_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aligned vectors concatenated with a second source, and the first source's moments."""
-    vocab = build_vocabulary(comments(spark, data_dir)).where("in_vocabulary")
-    vectors = stand_in_vectors(vocab)
-    a = align_embeddings(vocab, vectors, 4)
-    b = vocab.select("word_id", F.array((F.col("word_id") % 7).cast("float"), F.lit(1.0).cast("float")).alias("vb"))
-    moments = vectors.select(F.explode("vector").alias("x")).agg(
+def embedding_moments(vectors: DataFrame) -> DataFrame:
+    """Mean and population standard deviation over all components of all vectors (one row)."""
+    return vectors.select(F.explode("vector").alias("x")).agg(
         F.avg("x").alias("mean_a"), F.stddev_pop("x").alias("std_a"))
-    return (a.join(b, "word_id").crossJoin(F.broadcast(moments))  # one-row moments
-            .select("word_id", F.concat("vector", "vb").alias("vector"), "mean_a", "std_a"))

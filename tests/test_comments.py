@@ -347,29 +347,6 @@ def test_top_terms_and_word_frequencies(spark, case):
         assert wf[wf.label == name].sort_values("rank").word.tolist() == top
 
 
-def test_alignment_and_lemmas(spark, case):
-    d, raw = case
-    ids, _, _ = py_vocab(raw)
-    table = {}
-    for word, k in sorted(ids.items(), key=lambda x: x[1]):
-        if k % 2 == 1 and k < 400000:
-            table.setdefault(word.lower(), [len(word.lower()), 1, -1, k])
-    got = C.comment_embedding_alignment(spark, d).toPandas().set_index("word_id")
-    for word, k in ids.items():
-        r = got.loc[k]
-        title = word[:1].upper() + word[1:].lower()
-        for kind, key in (("exact", word), ("lower", word.lower()), ("title", title)):
-            if key in table:
-                assert r.matched == kind and list(r.vector) == table[key]
-                break
-        else:
-            assert r.matched == "none"
-    lem = by_id(C.comment_lemmatize(spark, d).toPandas(), "lemmatized")
-    lemmas = {w: w[:-1] for w in ids if len(w) > 3 and w.endswith("s")}
-    for i, t in zip(raw.id, raw.comment_text):
-        assert lem[i] == " ".join(lemmas.get(x, x) for x in py_clean(t).split(" "))
-
-
 def test_folds_and_sample_laws(spark, case):
     d, raw = case
     f = C.comment_stratified_folds(spark, d).toPandas()
