@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
-
 
 def decode_runs(df: DataFrame, encoded: str = "encoded_pixels") -> DataFrame:
     """(image_id, height, width, start, end) for each 'start length' pair; pixels clipped to the image."""
@@ -91,43 +89,61 @@ def flip(seg: DataFrame, axis: str) -> DataFrame:
                       (F.col("height") - 1 - F.col("y1")).alias("y0"), (F.col("height") - 1 - F.col("y0")).alias("y1"))
 
 
-def connected_components(seg: DataFrame, max_rounds: int = 500) -> DataFrame:
-    """8-connected components of each image's segments.
+def _label_segments(pdf):
+    """Union-find over one image's segments; label = smallest pixel number of the component."""
+    import numpy as np
+
+    pdf = pdf.sort_values(["x", "y0"]).reset_index(drop=True)
+    n = len(pdf)
+    parent = np.arange(n)
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    xs, y0s, y1s = pdf["x"].to_numpy(), pdf["y0"].to_numpy(), pdf["y1"].to_numpy()
+    starts = {}
+    for i, x in enumerate(xs):
+        starts.setdefault(x, []).append(i)
+    for x, cur in starts.items():
+        nxt = starts.get(x + 1)
+        if not nxt:
+            continue
+        j = 0
+        for i in cur:  # both lists are sorted by y0: sweep
+            while j < len(nxt) and y1s[nxt[j]] < y0s[i] - 1:
+                j += 1
+            k = j
+            while k < len(nxt) and y0s[nxt[k]] <= y1s[i] + 1:
+                ri, rk = find(i), find(nxt[k])
+                if ri != rk:
+                    parent[max(ri, rk)] = min(ri, rk)
+                k += 1
+    roots = np.array([find(i) for i in range(n)])
+    sid = xs * pdf["height"].to_numpy() + y0s + 1
+    label = _min_by_root(roots, sid)
+    return pdf.assign(label=label)
+
+
+def _min_by_root(roots, values):
+    import pandas as pd
+
+    return pd.Series(values).groupby(roots).transform("min").to_numpy()
+
+
+def connected_components(seg: DataFrame) -> DataFrame:
+    """8-connected components of each image's segments; adds ``label`` (smallest pixel number).
 
     Segments in adjacent columns touch when their row ranges overlap after
-    widening by one.  Each segment starts with its smallest pixel number as
-    label; labels propagate as minima over touching segments until no label
-    changes.  Lineage is cut every round; exceeding ``max_rounds``
-    raises instead of returning a partial answer.
+    widening by one.  One image is one group: its segments are bounded by
+    its height and width, so each image is labelled by a union-find in
+    ``applyInPandas`` while images spread over all tasks.
     """
-    s = seg.withColumn("sid", F.col("x") * F.col("height") + F.col("y0") + 1)
-    a = s.select("image_id", "x", "y0", "y1", F.col("sid").alias("a"))
-    b = s.select("image_id", (F.col("x") - 1).alias("x"), F.col("y0").alias("by0"), F.col("y1").alias("by1"),
-                 F.col("sid").alias("b"))
-    touch = a.join(b, ["image_id", "x"]).where((F.col("by0") <= F.col("y1") + 1) & (F.col("by1") >= F.col("y0") - 1))
-    edges = touch.select("image_id", "a", "b")
-    edges = edges.unionByName(edges.select("image_id", F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = cut_lineage(edges)
-    labels = cut_lineage(s.select("image_id", F.col("sid").alias("a"), F.col("sid").alias("label")))
-    for i in range(max_rounds):
-        nb = edges.join(labels.select("image_id", F.col("a").alias("b"), F.col("label").alias("nl")), ["image_id", "b"]) \
-            .groupBy("image_id", "a").agg(F.min("nl").alias("nl"))
-        new = labels.join(nb, ["image_id", "a"], "left") \
-            .select("image_id", "a", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # Pointer jumping: also take the label of one's label, so labels travel
-        # along paths in doubling steps.
-        hop = new.select("image_id", F.col("a").alias("label"), F.col("label").alias("jump"))
-        new = new.join(hop, ["image_id", "label"], "left") \
-            .select("image_id", "a", F.least("label", F.coalesce("jump", "label")).alias("label"))
-        # Each round reads the previous labels twice, so the plan would double
-        # every round: cut it every round (one row per segment).
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["image_id", "a"]) \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return s.join(labels.withColumnRenamed("a", "sid"), ["image_id", "sid"]).drop("sid")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    cols = ["image_id", "height", "width", "x", "y0", "y1"]
+    schema = "image_id string, height int, width int, x long, y0 long, y1 long, label long"
+    return seg.select(*cols).groupBy("image_id").applyInPandas(_label_segments, schema)
 
 
 def iou_table(truth: DataFrame, pred: DataFrame, images: DataFrame) -> DataFrame:
