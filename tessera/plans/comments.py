@@ -362,25 +362,39 @@ def comment_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_folds(df, "id", F.when(F.col("target") >= 0.5, 1).otherwise(0)).select("id", "fold")
 
 
-def tfidf(docs: DataFrame, id_col: str, terms: Column, min_df: int = 1, max_terms: int | None = None,
-          normalize: bool = True) -> DataFrame:
-    """(id, term, weight): count * (ln((1 + N) / (1 + df)) + 1), rows divided by their L2 norm.
+def term_frequencies(docs: DataFrame, id_col: str, terms: Column) -> DataFrame:
+    """(id, term, tf): occurrences of each term in each document."""
+    return docs.select(id_col, F.explode(terms).alias("term")).groupBy(id_col, "term").agg(
+        F.count(F.lit(1)).alias("tf"))
 
-    Terms kept: in at least ``min_df`` documents; then the ``max_terms`` with the
-    highest total count (ties by term).  The kept-term table has a bounded
-    size (``max_terms``) and is broadcast when the cap is given.
+
+def kept_terms(docs: DataFrame, tf: DataFrame, min_df: int = 1, max_terms: int | None = None) -> DataFrame:
+    """(term, idf) of the terms in at least ``min_df`` documents, then the ``max_terms`` most frequent.
+
+    idf = ln((1 + N) / (1 + df)) + 1 for N documents and df documents holding
+    the term; ties on total count are broken by term.
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("__N"))
-    tf = docs.select(id_col, F.explode(terms).alias("term")).groupBy(id_col, "term").agg(
-        F.count(F.lit(1)).alias("tf"))
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
     stats = stats.where(F.col("df") >= min_df)
     if max_terms is not None:
         stats = global_row_number(stats, [F.col("total").desc(), F.col("term").asc()], "__r") \
             .where(F.col("__r") <= max_terms).drop("__r")
-        stats = F.broadcast(stats)
-    stats = stats.crossJoin(F.broadcast(n_docs)).withColumn(
+    return stats.crossJoin(F.broadcast(n_docs)).withColumn(
         "idf", F.ln((1 + F.col("__N")) / (1 + F.col("df"))) + 1).select("term", "idf")
+
+
+def tfidf(docs: DataFrame, id_col: str, terms: Column, min_df: int = 1, max_terms: int | None = None,
+          normalize: bool = True) -> DataFrame:
+    """(id, term, weight): count * (ln((1 + N) / (1 + df)) + 1), rows divided by their L2 norm.
+
+    Terms kept as in :func:`kept_terms`.  The kept-term table has a bounded
+    size (``max_terms``) and is broadcast when the cap is given.
+    """
+    tf = term_frequencies(docs, id_col, terms)
+    stats = kept_terms(docs, tf, min_df, max_terms)
+    if max_terms is not None:
+        stats = F.broadcast(stats)
     w = tf.join(stats, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     if normalize:
         norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(id_col)))

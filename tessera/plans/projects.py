@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_bucket, stable_hash
 from tessera.operators.ranking import global_row_number
+from tessera.operators.splits import holdout_split
 from tessera.sources.tables import read_table
 
 SEED = 42
@@ -65,14 +66,6 @@ def teacher_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("teachers"), F.sum("__n").alias("projects"))
 
 
-def holdout_split(df: DataFrame, id_col: str, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
-    """Exactly ceil(fraction * n) rows held out, chosen by a seeded hash of the id."""
-    n = df.agg(F.count(F.lit(1)).alias("__n"))
-    r = global_row_number(df.withColumn("__h", stable_hash(id_col, seed=seed)), [F.col("__h"), F.col(id_col)], "__r")
-    return r.crossJoin(F.broadcast(n)).withColumn(
-        "in_holdout", F.col("__r") <= F.ceil(F.lit(fraction) * F.col("__n"))).drop("__r", "__n", "__h")
-
-
 def project_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded hold-out of a tenth of labelled projects."""
     df = projects(spark, data_dir).where(F.col("project_is_approved").isNotNull()).select("id")
