@@ -84,7 +84,9 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     step = (F.col("hi") - F.col("lo")) / bins
     raw = F.floor((F.col("v") - F.col("lo")) / step).cast("int")
     idx0 = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    edge = lambda i: F.col("lo") + i * step
+    def edge(i):
+        return F.col("lo") + i * step
+
     j = v.crossJoin(F.broadcast(stats)).withColumn("__i", idx0)
     # Correct floating-point drift so each value lands in [edge(i), edge(i + 1)).
     j = j.withColumn("__i", F.when((F.col("v") < edge(F.col("__i"))) & (F.col("__i") > 0), F.col("__i") - 1)

@@ -216,7 +216,9 @@ def pets_sorted_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def pets_sparsity_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns and pets ordered by their number of non-zero cells."""
     df = pets(spark, data_dir)
-    nz = lambda c: F.when(F.col(c).isNotNull() & (F.col(c) != 0), 1).otherwise(0)
+    def nz(c):
+        return F.when(F.col(c).isNotNull() & (F.col(c) != 0), 1).otherwise(0)
+
     rows = df.select(F.lit("row").alias("kind"), F.col("pet_id").alias("name"),
                      sum((nz(c) for c in FEATURES), F.lit(0)).cast("bigint").alias("nonzero"))
     cols = df.agg(*[F.sum(nz(c)).alias(c) for c in FEATURES]).select(
