@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.cutpoints import tune_cutpoints
 from tessera.operators.keys import attach_by_keys
 from tessera.operators.metrics import pearson
 from tessera.operators.ranking import average_rank, global_row_number, prefix_sum
@@ -386,3 +387,18 @@ def pet_confusion_kappa(spark: SparkSession, data_dir: str) -> DataFrame:
     df = stand_in_score(labelled(pets(spark, data_dir)))
     pred = assign_classes(df, "score", quantile_cutpoints(df, "score", "adoption_speed"))
     return confusion_kappa(pred, "adoption_speed", "prediction")
+
+
+def pet_tune_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut points of the continuous adoption score tuned for quadratic kappa, from class-size quantiles.
+
+    Returns one row per cut point: j, start_cutpoint, cutpoint, and the kappa
+    before and after tuning (the same on every row).
+    """
+    df = stand_in_score(labelled(pets(spark, data_dir)))
+    start = [r["cutpoint"] for r in quantile_cutpoints(df, "score", "adoption_speed").orderBy("j").collect()
+             if r["cutpoint"] is not None]
+    cuts, first, best = tune_cutpoints(df, "score", "adoption_speed", start, CLASSES)
+    rows = [(j + 1, float(a), float(b), first, best) for j, (a, b) in enumerate(zip(start, cuts))]
+    return spark.createDataFrame(rows, "j int, start_cutpoint double, cutpoint double, start_kappa double, "
+                                       "kappa double")
