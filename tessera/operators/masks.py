@@ -89,6 +89,48 @@ def flip(seg: DataFrame, axis: str) -> DataFrame:
                       (F.col("height") - 1 - F.col("y1")).alias("y0"), (F.col("height") - 1 - F.col("y0")).alias("y1"))
 
 
+def _ceil_div(a, b):
+    """ceil(a / b) for integer columns with b > 0, exact for negative a too."""
+    return -F.floor(-a / b)
+
+
+def _nearest_range(lo, hi, src, dst):
+    """Target indices whose centre maps (nearest neighbour) into source indices [lo, hi].
+
+    Target index T reads source floor((T + 0.5) * src / dst), so the targets
+    of [lo, hi] are ceil(lo * dst / src - 0.5) .. ceil((hi + 1) * dst / src - 0.5) - 1.
+    """
+    first = _ceil_div(2 * lo * dst - src, 2 * src)
+    last = _ceil_div(2 * (hi + 1) * dst - src, 2 * src) - 1
+    return first.cast("long"), last.cast("long")
+
+
+def resize_segments(seg: DataFrame, new_height, new_width) -> DataFrame:
+    """Nearest-neighbour resize of segments to ``new_height`` x ``new_width`` (ints or columns).
+
+    Works per segment: its row range maps to a target row range and its column
+    to the target columns reading it, so no mask is expanded to pixels.
+    """
+    nh = new_height if not isinstance(new_height, int) else F.lit(new_height)
+    nw = new_width if not isinstance(new_width, int) else F.lit(new_width)
+    seg = seg.withColumns({"__nh": nh.cast("long"), "__nw": nw.cast("long")})
+    y0, y1 = _nearest_range(F.col("y0"), F.col("y1"), F.col("height"), F.col("__nh"))
+    x0, x1 = _nearest_range(F.col("x"), F.col("x"), F.col("width"), F.col("__nw"))
+    seg = seg.withColumns({"__y0": F.greatest(y0, F.lit(0)), "__y1": F.least(y1, F.col("__nh") - 1),
+                           "__x0": F.greatest(x0, F.lit(0)), "__x1": F.least(x1, F.col("__nw") - 1)})
+    seg = seg.where((F.col("__y0") <= F.col("__y1")) & (F.col("__x0") <= F.col("__x1")))
+    keep = [c for c in seg.columns if c not in ("height", "width", "x", "y0", "y1") and not c.startswith("__")]
+    return seg.select(*keep, F.col("__nh").cast("int").alias("height"), F.col("__nw").cast("int").alias("width"),
+                      F.explode(F.sequence("__x0", "__x1")).alias("x"),
+                      F.col("__y0").alias("y0"), F.col("__y1").alias("y1"))
+
+
+def pad_segments(seg: DataFrame, top, left, new_height, new_width) -> DataFrame:
+    """Place segments at offset (top, left) in a canvas of ``new_height`` x ``new_width`` (columns)."""
+    return seg.withColumns({"x": F.col("x") + left, "y0": F.col("y0") + top, "y1": F.col("y1") + top,
+                            "height": new_height.cast("int"), "width": new_width.cast("int")})
+
+
 def _label_segments(pdf):
     """Union-find over one image's segments; label = smallest pixel number of the component."""
     import numpy as np

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.masks import (connected_components, decode_runs, flip, from_segments, merge_runs, runs_text,
-                                     to_pixels, to_segments)
+from tessera.operators.masks import (connected_components, decode_runs, flip, from_segments, merge_runs,
+                                     pad_segments, resize_segments, runs_text, to_pixels, to_segments)
 from tessera.sources.tables import read_table
 
 
@@ -76,3 +76,41 @@ def mask_components(spark: SparkSession, data_dir: str) -> DataFrame:
     size = runs.groupBy("image_id", "component").agg(F.sum(F.col("end") - F.col("start") + 1).alias("pixels"))
     return size.join(runs_text(runs, ["image_id", "component"]), ["image_id", "component"]) \
         .select("image_id", "component", "pixels", "runs")
+
+
+def letterbox_size(size: int):
+    """(new_height, new_width, top, left) columns fitting height x width into a size x size square."""
+    h, w = F.col("height"), F.col("width")
+    longest = F.greatest(h, w)
+    nh = F.greatest(F.round(h * size / longest), F.lit(1)).cast("long")
+    nw = F.greatest(F.round(w * size / longest), F.lit(1)).cast("long")
+    return nh, nw, F.floor((F.lit(size) - nh) / 2).cast("long"), F.floor((F.lit(size) - nw) / 2).cast("long")
+
+
+def mask_resize(spark: SparkSession, data_dir: str, size: int = 128) -> DataFrame:
+    """Union masks resized to size x size, and letterboxed into a size x size square keeping aspect ratio.
+
+    Nearest-neighbour sampling (each target pixel reads the source pixel under
+    its centre) on segments; one row per image and mode with the runs of the
+    result in the original pixel numbering of the new shape.
+    """
+    df = masks(spark, data_dir)
+    imgs = images(df).select("image_id", "height", "width")
+    seg = to_segments(union_runs(df))
+    stretched = from_segments(resize_segments(seg, size, size)).withColumn("mode", F.lit("resize"))
+    nh, nw, top, left = letterbox_size(size)
+    fitted = resize_segments(seg, nh, nw)
+    boxed = seg.select("image_id", "height", "width").distinct().select(
+        "image_id", nh.alias("__nh"), nw.alias("__nw"), top.alias("__top"), left.alias("__left"))
+    fitted = fitted.join(boxed, "image_id")
+    fitted = pad_segments(fitted, F.col("__top"), F.col("__left"), F.lit(size), F.lit(size)) \
+        .drop("__nh", "__nw", "__top", "__left")
+    boxed_runs = from_segments(fitted).withColumn("mode", F.lit("letterbox"))
+    runs = stretched.unionByName(boxed_runs)
+    modes = spark.createDataFrame([("resize",), ("letterbox",)], "mode string")
+    frame = imgs.select("image_id", F.col("height").alias("source_height"), F.col("width").alias("source_width")) \
+        .crossJoin(F.broadcast(modes))  # two modes per image
+    text = runs_text(runs, ["image_id", "mode"])
+    out = frame.join(text, ["image_id", "mode"], "left").withColumn("runs", F.coalesce("runs", F.lit("")))
+    return out.select("image_id", "mode", "source_height", "source_width", F.lit(size).alias("height"),
+                      F.lit(size).alias("width"), "runs")

@@ -51,3 +51,26 @@ def test_components(spark, case):
         assert g.component.tolist() == list(range(1, len(comps) + 1))
         assert g.runs.tolist() == [encode(c) for c in comps]
         assert g.pixels.tolist() == [int(c.sum()) for c in comps]
+
+
+def nearest(mask, nh, nw):
+    h, w = mask.shape
+    ys = np.minimum(((np.arange(nh) + 0.5) * h / nh).astype(int), h - 1)
+    xs = np.minimum(((np.arange(nw) + 0.5) * w / nw).astype(int), w - 1)
+    return mask[np.ix_(ys, xs)]
+
+
+def test_resize_and_letterbox(spark, case):
+    d, raw, um = case
+    size = 40
+    got = M.mask_resize(spark, d, size=size).toPandas().set_index(["image_id", "mode"])
+    assert len(got) == 2 * raw.image_id.nunique()
+    for img, m in um.items():
+        assert got.loc[(img, "resize"), "runs"] == encode(nearest(m, size, size))
+        h, w = m.shape
+        nh = max(int(np.floor(h * size / max(h, w) + 0.5)), 1)
+        nw = max(int(np.floor(w * size / max(h, w) + 0.5)), 1)
+        canvas = np.zeros((size, size), dtype=bool)
+        top, left = (size - nh) // 2, (size - nw) // 2
+        canvas[top:top + nh, left:left + nw] = nearest(m, nh, nw)
+        assert got.loc[(img, "letterbox"), "runs"] == encode(canvas)
