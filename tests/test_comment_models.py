@@ -65,3 +65,41 @@ def test_fit_sees_only_training_rows(spark):
     held = s.where(F.col("in_holdout") == F.lit(True))
     assert train.join(held, "id").count() == 0
     assert train.where(F.col("label").isNull()).count() == 0
+
+
+def py_best_f1_threshold(labels, scores):
+    best = (-1.0, None)
+    pos = sum(labels)
+    for t in sorted(set(scores)):
+        pred = [s >= t for s in scores]
+        tp = sum(1 for p, y in zip(pred, labels) if p and y == 1)
+        n = sum(pred)
+        prec = tp / n if n else 0.0
+        rec = tp / pos if pos else 0.0
+        f1 = 0.0 if prec + rec == 0 else 2 * prec * rec / (prec + rec)
+        if f1 > best[0] + 1e-15:
+            best = (f1, t)
+    return best[1]
+
+
+def test_fold_threshold_classifier(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    scores = M.threshold_fold_scores(spark, d).toPandas()
+    lab = scores[scores.label.notna()]
+    assert lab.groupby("id").size().max() == 1
+    sizes = lab.groupby(["fold", "label"]).size().unstack()
+    for cls in sizes.columns:
+        assert sizes[cls].max() - sizes[cls].min() <= 1
+    thresholds = [py_best_f1_threshold(list(g.label.astype(int)), list(g.probability))
+                  for _, g in lab.groupby("fold")]
+    final = sum(thresholds) / len(thresholds)
+    rep = M.comment_threshold_report(spark, d).collect()[0]
+    assert rep.threshold == pytest.approx(final, abs=1e-12)
+    assert rep.oof_f1 > rep.all_positive_f1
+    pred = M.comment_threshold_classifier(spark, d).toPandas()
+    unl = C.comments(spark, d).where("target IS NULL").select("id").toPandas().id
+    assert sorted(pred.id) == sorted(unl)
+    assert set(pred.prediction) <= {0, 1}
+    mean_p = scores[scores.label.isna()].groupby("id").probability.mean()
+    want = (mean_p >= final).astype(int)
+    assert (pred.set_index("id").prediction.sort_index() == want.sort_index()).all()
