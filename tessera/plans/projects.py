@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import hash_bucket, stable_hash
-from tessera.operators.ranking import global_row_number
+from tessera.functions.hashing import hash_bucket
 from tessera.operators.splits import holdout_split
 from tessera.sources.tables import read_table
 
-SEED = 42
 HASH_BUCKETS = 15000
 GRADES = {"grades_prek_2": "Grades PreK-2", "grades_3_5": "Grades 3-5", "grades_6_8": "Grades 6-8",
           "grades_9_12": "Grades 9-12"}
