@@ -36,3 +36,15 @@ def test_holdout_laws(spark, which):
     assert got.in_holdout.sum() == math.ceil(0.1 * n)
     again = PR.project_holdout_split(spark.newSession(), d).toPandas()
     assert set(got.id[got.in_holdout]) == set(again.id[again.in_holdout])
+
+
+def test_approval_model_scores_every_unlabelled_project(spark):
+    from tessera.plans import project_models as PM
+    d = os.path.join(data_root(), "odd")
+    raw = pd.read_parquet(os.path.join(d, "projects.parquet"))
+    res = pd.read_parquet(os.path.join(d, "project_resources.parquet"))
+    want = raw[raw.project_is_approved.isna()].merge(res[["id"]].drop_duplicates(), on="id")
+    got = PM.project_approval_model(spark, d).toPandas()
+    assert list(got.columns) == ["id", "project_is_approved"]
+    assert sorted(got.id) == sorted(want.id)
+    assert got.project_is_approved.between(0.0, 1.0).all()
