@@ -123,8 +123,9 @@ def ablation(entries: DataFrame, version: int) -> DataFrame:
 def keep_good(docs: DataFrame, version: int = 2, text: str = "text") -> DataFrame:
     """The rows of ``docs``, with their own columns, that pass the policy."""
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own")
-    judged = ledger(docs.select(own, F.col(text).alias("text")))
-    return judged.where(passes(version)).select("own.*")
+    judged = ledger(docs.select(own, F.col(f"`{text}`").alias("text")))
+    # A filter is not pushed below explode; pushed down, it would measure every text once more per rule.
+    return judged.select("own", F.explode(F.array("failed")).alias("failed")).where(passes(version)).select("own.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
