@@ -36,7 +36,8 @@ NUMBERS = re.compile(
 #: Titles that announce a name, with the gender they tell (f, m, or n for none).
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
           "Señor": "m", "Señora": "f", "Господин": "m", "Госпожа": "f"}
-NAMED = re.compile(rf"(?<!\w)({'|'.join(TITLES)})\.? ((?:[^\W\d_][\w'’-]+ )?[^\W\d_][\w'’-]+)")
+NAME = rf"(?!(?:{'|'.join(TITLES)})\b)[^\W\d_][\w'’-]+"
+NAMED = re.compile(rf"(?<!\w)({'|'.join(TITLES)})\.? ({NAME}(?: {NAME})?)")
 
 #: Replacement first and last names by script and gender.
 FIRST = {("latin", "f"): "Anna Clara Elena Julia Laura Maria Nora Paula Sofia Vera".split(),
