@@ -199,7 +199,7 @@ def iou_table(truth: DataFrame, pred: DataFrame, images: DataFrame) -> DataFrame
         "image_id", *[F.coalesce(c_, F.lit(0)).alias(c_) for c_ in ("truth", "pred", "inter")])
 
 
-THRESHOLDS = [0.5 + 0.05 * i for i in range(10)]
+THRESHOLDS = [(50 + 5 * i) / 100 for i in range(10)]
 
 
 def iou_precision(counts: DataFrame) -> DataFrame:

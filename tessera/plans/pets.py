@@ -249,7 +249,7 @@ def pets_split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                        F.count_if(lab & (F.col("value") == 0)).alias("zeros_labelled"),
                                        F.count_if(~lab & (F.col("value") == 0)).alias("zeros_unlabelled"))
     j = counts.join(sizes, "column")
-    gap = F.abs(F.col("__cum1") / F.col("n1") - F.col("__cum2") / F.col("n2"))
+    gap = F.abs(F.try_divide("__cum1", "n1") - F.try_divide("__cum2", "n2"))  # null when one side is empty
     ks = j.groupBy("column").agg(F.max(gap).alias("ks"))
     out = sizes.join(ks, "column")
     z = F.col("ks") * F.sqrt(F.col("n1") * F.col("n2") / (F.col("n1") + F.col("n2")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tessera.functions.dates import epoch_seconds
+from tessera.functions.dates import epoch_seconds, hour_start
 from tessera.plans.pet_files import catalogue
 from tessera.sources.tables import schema_of
 from tessera.streaming.keyed_table import KeyedTable
@@ -45,7 +45,7 @@ def start_click_counts(spark: SparkSession, source: str, table: str, checkpoint:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     clicks = reader.parquet(source)
     clicks = clicks.withColumns({"__event": F.timestamp_seconds(epoch_seconds("click_time")),
-                                 "hour_start": F.date_trunc("hour", "click_time")})
+                                 "hour_start": hour_start("click_time")})
     counts = (clicks.withWatermark("__event", lateness)
               .groupBy("ip", F.window("__event", "1 hour"), "hour_start")
               .agg(F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("is_attributed") == 1).alias("installs"),
