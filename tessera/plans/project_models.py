@@ -1,15 +1,16 @@
 """Approval model for funding projects: MLlib logistic regression on numbers, hashed categories and text.
 
-Every fitted state - standardisation statistics, the text vocabulary with
-its idf, the model - comes from the training rows (labelled, outside the
+Every fitted state - standardisation statistics, the idf of
+each text bucket, the model - comes from the training rows (labelled, outside the
 seeded hold-out) and is applied unchanged to hold-out and unlabelled rows.
-Resources are rolled up per project before the join, so a project with many
+Every word of every text falls into one of a fixed number of buckets, so no term is
+left out and no vocabulary is gathered.  Resources are rolled up per project before the join, so a project with many
 lines costs one row.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,18 @@ from tessera.functions.hashing import hash_bucket
 from tessera.functions.text import word_tokens
 from tessera.operators.metrics import auc
 from tessera.operators.splits import holdout_split
-from tessera.operators.vectors import drop_vector_temps, tfidf_vectorizer
 from tessera.plans.comment_models import logistic_l2
-from tessera.plans.comments import kept_terms, term_frequencies
 from tessera.plans.projects import (HASH_BUCKETS, HASHED, STANDARDIZED, projects, resource_rollup, standardize,
                                     text_and_dates)
 from tessera.session import cut_lineage
 from tessera.sources.submissions import write_submission_csv
 from tessera.sources.tables import read_table
 
-TEXT_MIN_DF = 3
-TEXT_MAX_TERMS = 20_000
+#: Buckets for the words of a project's text.
+TEXT_BUCKETS = 1 << 17
+
+#: Buckets for the indicators of hashed categories, more than there are indicators.
+CATEGORY_BUCKETS = 1 << 17
 
 
 def approval_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +44,20 @@ def approval_features(spark: SparkSession, data_dir: str) -> DataFrame:
     split = holdout_split(lab, "id").select("id", "in_holdout")
     r = r.join(split, "id", "left").withColumn("label", F.col("project_is_approved").cast("double"))
     fit = F.col("in_holdout") == F.lit(False)
-    r = standardize(r, STANDARDIZED, fit)
-    # Hashed categories as indicator tokens over a fixed space of len(HASHED) * HASH_BUCKETS.
+    numbers = ["year_num", "month_num", *STANDARDIZED]
+    r = standardize(r, numbers, fit)
+    # Each hashed category is an indicator token of its column and bucket.
     tokens = F.array(*[F.concat(F.lit(f"{c}="), hash_bucket(F.col(c), HASH_BUCKETS).cast("string")) for c in HASHED])
     r = r.withColumns({"__cats": tokens, "__words": word_tokens(F.col("text"))})
-    r = cut_lineage(r.select("id", "label", "in_holdout", "year_num", "month_num", *STANDARDIZED, "__cats",
-                             "__words"))
-    cats = CountVectorizerModel.from_vocabulary([f"{c}={b}" for c in HASHED for b in range(HASH_BUCKETS)],
-                                                inputCol="__cats", outputCol="__cat_vec")
-    train_docs = r.where(fit)
-    vocab = kept_terms(train_docs, term_frequencies(train_docs, "id", F.col("__words")), TEXT_MIN_DF, TEXT_MAX_TERMS)
-    text = tfidf_vectorizer(vocab, "__words", out="__text_vec", max_terms=TEXT_MAX_TERMS)
-    v = drop_vector_temps(text.transform(cats.transform(r)))
-    assembler = VectorAssembler(inputCols=["year_num", "month_num", *STANDARDIZED, "__cat_vec", "__text_vec"],
+    r = cut_lineage(r.select("id", "label", "in_holdout", *numbers, "__cats", "__words"))
+    counted = HashingTF(numFeatures=TEXT_BUCKETS, inputCol="__words", outputCol="__counts").transform(r)
+    weighted = IDF(inputCol="__counts", outputCol="__weights").fit(counted.where(fit)).transform(counted)
+    v = Normalizer(p=2.0, inputCol="__weights", outputCol="__text_vec").transform(weighted)
+    v = HashingTF(numFeatures=CATEGORY_BUCKETS, inputCol="__cats", outputCol="__cat_vec").transform(v)
+    assembler = VectorAssembler(inputCols=[*numbers, "__cat_vec", "__text_vec"],
                                 outputCol="features", handleInvalid="keep")
-    return assembler.transform(v).select("id", "label", "in_holdout", "features")
+    # The assembler names every slot in the column's metadata, which would travel with each solver step.
+    return assembler.transform(v).select("id", "label", "in_holdout", F.col("features").alias("features", metadata={}))
 
 
 def approval_scores(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
