@@ -212,45 +212,36 @@ def iou_precision(counts: DataFrame) -> DataFrame:
     return counts.withColumn("iou", iou).withColumn("precision", prec.cast("double"))
 
 
-def predicted_pixels(prob: DataFrame, cutoffs: list[float]) -> DataFrame:
-    """(cutoff, image_id, p) of pixels whose probability exceeds each cut-off.
+def cutoff_counts(truth: DataFrame, prob: DataFrame, cutoffs: list[float]) -> DataFrame:
+    """(cutoff, image_id, truth, pred, inter): pixels of the truth, above the cut-off, and both.
 
     ``prob`` lists pixels with a positive probability (image_id, p, prob);
-    every other pixel has probability 0.  The cut-off list is a fixed small
-    literal, so the expansion is bounded by its length.
+    every other pixel has probability 0.  Pixels are counted once by the number
+    of cut-offs they exceed; only these counts are repeated per cut-off.
     """
-    cut = F.explode(F.array(*[F.lit(float(c)) for c in cutoffs])).alias("cutoff")
-    return prob.select("image_id", "p", "prob", cut).where(F.col("prob") > F.col("cutoff")).drop("prob")
+    passed = sum((F.when(F.col("prob") > float(c), 1).otherwise(0) for c in cutoffs), F.lit(0))
+    levels = (truth.select("image_id", "p", F.lit(1).alias("__t")).join(prob.select("image_id", "p", "prob"), ["image_id", "p"], "full")
+              .groupBy("image_id", passed.alias("passed")).agg(F.count(F.lit(1)).alias("pixels"), F.count("__t").alias("truth")))
+    cuts = F.posexplode(F.array(*[F.lit(float(c)) for c in sorted(cutoffs)])).alias("i", "cutoff")
+    above = lambda n: F.sum(F.when(F.col("passed") > F.col("i"), F.col(n)).otherwise(0))
+    return (levels.select("*", cuts).groupBy("cutoff", "image_id")
+            .agg(F.sum("truth").alias("truth"), above("pixels").alias("pred"), above("truth").alias("inter")))
 
 
 def iou_precision_sweep(truth: DataFrame, prob: DataFrame, images: DataFrame, cutoffs: list[float]) -> DataFrame:
     """Per cut-off: the mean over images of the IoU precision of (prob > cut-off) against the truth."""
-    pred = predicted_pixels(prob, cutoffs)
-    cuts = images.sparkSession.createDataFrame([(float(c),) for c in cutoffs], "cutoff double")
-    t = F.broadcast(cuts).crossJoin(truth.select("image_id", "p"))  # truth once per cut-off
-    t = t.withColumn("__t", F.lit(1))
-    j = t.join(pred.withColumn("__p", F.lit(1)), ["cutoff", "image_id", "p"], "full")
-    c = j.groupBy("cutoff", "image_id").agg(F.count("__t").alias("truth"), F.count("__p").alias("pred"),
-                                            F.count_if(F.col("__t").isNotNull() & F.col("__p").isNotNull())
-                                            .alias("inter"))
-    grid = F.broadcast(cuts).crossJoin(images.select("image_id"))
-    c = grid.join(c, ["cutoff", "image_id"], "left").select(
-        "cutoff", "image_id", *[F.coalesce(x, F.lit(0)).alias(x) for x in ("truth", "pred", "inter")])
+    grid = images.select("image_id", F.explode(F.array(*[F.lit(float(c)) for c in cutoffs])).alias("cutoff"))
+    c = grid.join(cutoff_counts(truth, prob, cutoffs), ["cutoff", "image_id"], "left").fillna(0, ["truth", "pred", "inter"])
     return iou_precision(c).groupBy("cutoff").agg(F.avg("precision").alias("score"))
 
 
 def pooled_mean_iou(truth: DataFrame, prob: DataFrame, images: DataFrame, cutoffs: list[float]) -> DataFrame:
     """Per cut-off, pooled over all pixels of all images: foreground, background and mean IoU."""
     total = images.agg(F.sum(F.col("height").cast("long") * F.col("width")).alias("__all"))
-    t_count = truth.agg(F.count(F.lit(1)).alias("__t"))
-    pred = predicted_pixels(prob, cutoffs)
-    inter = pred.join(truth.select("image_id", "p"), ["image_id", "p"]).groupBy("cutoff") \
-        .agg(F.count(F.lit(1)).alias("__i"))
-    pc = pred.groupBy("cutoff").agg(F.count(F.lit(1)).alias("__p"))
+    counts = cutoff_counts(truth, prob, cutoffs).groupBy("cutoff").agg(
+        F.sum("truth").alias("__t"), F.sum("pred").alias("__p"), F.sum("inter").alias("__i"))
     cuts = images.sparkSession.createDataFrame([(float(c),) for c in cutoffs], "cutoff double")
-    j = cuts.join(pc, "cutoff", "left").join(inter, "cutoff", "left").crossJoin(total).crossJoin(t_count) \
-        .select("cutoff", F.coalesce("__p", F.lit(0)).alias("__p"), F.coalesce("__i", F.lit(0)).alias("__i"),
-                "__all", "__t")
+    j = cuts.join(counts, "cutoff", "left").fillna(0, ["__t", "__p", "__i"]).crossJoin(total)  # one row
     union = F.col("__t") + F.col("__p") - F.col("__i")
     fg = F.when(union > 0, F.col("__i") / union)
     bg = F.when(F.col("__all") - F.col("__i") > 0, (F.col("__all") - union) / (F.col("__all") - F.col("__i")))

@@ -84,33 +84,27 @@ def pearson(a: Column, b: Column) -> Column:
 
 
 def kendall_tau_b(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Kendall tau-b over all row pairs, from the contingency table of distinct (a, b) values.
+    """Kendall tau-b over all row pairs, without a join of pairs.
 
-    Concordant pairs are counted with two-dimensional prefix sums over the
-    dense grid of distinct-value ranks: one window down each column of the
-    grid and one along each row.  Cost grows with (distinct a) x (distinct b),
-    not with the number of pairs of rows.
+    The ranks of two different ``a`` values agree down to one bit, where the
+    lower has 0 and the higher 1.  So each distinct (a, b) becomes one row per
+    bit of its rank, grouped by the bits above, and a running sum over ``b`` of
+    the zeros counts the pairs of every one: n log n rows in all.
     """
     rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(a, b)
     cells = rows.groupBy(a, b).agg(F.count(F.lit(1)).alias("c"))
-    ra = rows.select(a).distinct().withColumn("__one", F.lit(1))
-    rb = rows.select(b).distinct().withColumn("__one", F.lit(1))
-    ra = prefix_sum(ra, [F.col(a)], "__one", "ra").drop("__one")
-    rb = prefix_sum(rb, [F.col(b)], "__one", "rb").drop("__one")
-    grid = ra.crossJoin(rb).join(cells, [a, b], "left").withColumn("c", F.coalesce("c", F.lit(0)))
-    from pyspark.sql import Window
-    col_w = Window.partitionBy("rb").orderBy("ra").rowsBetween(Window.unboundedPreceding, -1)
-    grid = grid.withColumn("__below", F.coalesce(F.sum("c").over(col_w), F.lit(0)))
-    row_w = Window.partitionBy("ra").orderBy("rb").rowsBetween(Window.unboundedPreceding, -1)
-    grid = grid.withColumn("__ll", F.coalesce(F.sum("__below").over(row_w), F.lit(0)))
-    # lower-right: rows with a' < a and b' > b = (all with a' < a) - (a' < a, b' <= b)
-    col_total = Window.partitionBy("ra").orderBy("rb").rowsBetween(Window.unboundedPreceding,
-                                                                    Window.unboundedFollowing)
-    grid = grid.withColumn("__left_all", F.sum("__below").over(col_total))
-    grid = grid.withColumn("__le", F.col("__ll") + F.col("__below"))
-    stats = grid.agg(
-        F.sum(F.col("c") * F.col("__ll")).alias("conc"),
-        F.sum(F.col("c") * (F.col("__left_all") - F.col("__le"))).alias("disc"))
+    ranks = prefix_sum(rows.select(a).distinct(), [F.col(a)], F.lit(1), "ra")
+    bits = (ranks.agg(F.max("ra")).first()[0] or 0).bit_length()
+    split = (cells.join(ranks, a).select(b, "c", "ra", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("bit"))
+             .withColumn("above", F.expr("shiftright(ra, bit + 1)")).withColumn("one", F.expr("shiftright(ra, bit) % 2 = 1")))
+    count = lambda one: F.sum(F.when(F.col("one") == one, F.col("c")).otherwise(0)).cast("double")
+    merged = split.groupBy("bit", "above", b).agg(count(False).alias("zeros"), count(True).alias("ones"))
+    summed = prefix_sum(merged, ["bit", "above", b], "zeros", "upto").withColumn("before", F.col("upto") - F.col("zeros"))
+    groups = summed.groupBy("bit", "above").agg(
+        F.min("before").alias("start"), F.max("upto").alias("end"), F.sum("ones").alias("ones"),
+        F.sum(F.col("ones") * F.col("before")).alias("lower"), F.sum(F.col("ones") * F.col("upto")).alias("not_higher"))
+    stats = groups.agg(F.sum(F.col("lower") - F.col("ones") * F.col("start")).alias("conc"),
+                       F.sum(F.col("ones") * F.col("end") - F.col("not_higher")).alias("disc"))
     n = rows.agg(F.count(F.lit(1)).cast("double").alias("n"))
     ties_a = rows.groupBy(a).count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("ta"))
     ties_b = rows.groupBy(b).count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("tb"))
