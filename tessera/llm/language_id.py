@@ -29,7 +29,7 @@ from tessera.sources.tables import read_table
 
 SEGMENT = 256
 
-#: Bounds of the labelled sample: documents per language, and the longest text that enters it.
+#: Bounds of the labelled sample: documents per language, and characters read of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 60, 3000
 
 UNKNOWN = "und"
@@ -151,11 +151,17 @@ def parser_of(samples: tuple[tuple[str, str], ...]) -> Parser:
 
 
 def labelled_sample(docs: DataFrame, id_column: str = "doc_id") -> tuple[tuple[str, str], ...]:
-    """Per language, the joined texts of at most SAMPLE_DOCS labelled documents picked by a hash of their id."""
-    usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
-    keyed = usable.select("lang", F.xxhash64(F.col(id_column)).alias("pick"), F.col(id_column).alias("id"))
+    """Per language, the joined texts of at most SAMPLE_DOCS labelled documents picked by a hash of their id.
+
+    Of a text over SAMPLE_CHARS characters a stretch of that length is read; the hash also tells where it starts.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    pick = F.xxhash64(F.col(id_column))
+    keyed = usable.select("lang", pick.alias("pick"), F.col(id_column).alias("id"))
     chosen = top_k_per_group(keyed, ["lang"], [F.col("pick"), F.col("id")], SAMPLE_DOCS)
-    texts = usable.join(F.broadcast(chosen.select(F.col("id").alias(id_column))), id_column).select("lang", id_column, "text")
+    start = F.pmod(pick, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    texts = usable.join(F.broadcast(chosen.select(F.col("id").alias(id_column))), id_column).select(
+        "lang", id_column, F.col("text").substr(start, F.lit(SAMPLE_CHARS)).alias("text"))
     by: dict[str, list[str]] = {}
     for row in sorted(texts.distinct().collect()):
         by.setdefault(row.lang, []).append(row.text)
