@@ -1,13 +1,12 @@
 """Personal data replaced by keyed surrogates of the same type and form.
 
 E-mail and IPv4 addresses, phone, card and social security numbers, and names
-behind a title are found in every text.  A surrogate is drawn from a keyed
-digest of the entity, so the same entity gets the same one in every document
-without any shared table.  Letters stay letters of their case, digits stay
-digits and separators stay where they are; card numbers keep a valid check
-digit; names keep gender and script.  Within a document, surrogates that meet
-another entity or another surrogate are drawn again, so different entities stay
-different and repeated mentions stay the same.
+behind a title are found in every text.  Numbers and the words of names go through keyed permutations:
+the same entity gets the same surrogate in every document and different entities
+get different ones, however large the corpus, without any shared table.  E-mail
+addresses carry a digest long enough for that.  Digits stay digits and separators
+stay where they are; card numbers keep a valid check digit; names keep script and
+the gender that a title tells.
 
 Null texts stay null; texts without entities stay as they are.  Repeated rows
 get the same surrogates.
@@ -18,6 +17,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import isqrt
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,37 +37,52 @@ NUMBERS = re.compile(
 #: Titles that announce a name, with the gender they tell (f, m, or n for none).
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
           "Señor": "m", "Señora": "f", "Господин": "m", "Госпожа": "f"}
-NAME = rf"(?!(?:{'|'.join(TITLES)})\b)[^\W\d_][\w'’-]+"
-NAMED = re.compile(rf"(?<!\w)({'|'.join(TITLES)})\.? ({NAME}(?: {NAME})?)")
-
-#: Replacement first and last names by script and gender.
-FIRST = {("latin", "f"): "Anna Clara Elena Julia Laura Maria Nora Paula Sofia Vera".split(),
-         ("latin", "m"): "Adam Bruno David Felix Hugo Leo Martin Oscar Simon Victor".split(),
-         ("cyrillic", "f"): "Анна Вера Елена Ирина Мария Нина Ольга Софья".split(),
-         ("cyrillic", "m"): "Антон Борис Виктор Иван Максим Олег Пётр Семён".split()}
-LAST = {("latin", "f"): "Adler Berger Costa Duval Ferrer Hansen Keller Lambert Moreno Novak Parker Romero Turner Weber".split(),
-        ("cyrillic", "f"): "Белова Волкова Зайцева Козлова Орлова Павлова Соколова".split(),
-        ("cyrillic", "m"): "Белов Волков Зайцев Козлов Орлов Павлов Соколов".split()}
-LAST["latin", "m"] = LAST["latin", "f"]
-
-
-def draws(key: bytes, kind: str, entity: str, attempt: int) -> Iterator[int]:
-    """An endless stream of bytes that the key, the entity and the attempt determine."""
-    block = 0
+
+#: Words with a capital that follow a cue or a name without being one.
+NO_NAMES = ("All And At But Colleague Colleagues Customer Das Der Die Editor El Er Et Everyone Friend Friends He However Il In Is It La Le "
+            "Les Los Madam On Reader Readers She Sie Team The There They Und Was We World You").split()
+PARTICLES = "van von der den de del la le du da dos di zu zur bin al".split()
+
+UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+TITLE = "|".join(TITLES)
+WORD = rf"(?!(?:{TITLE}|{'|'.join(NO_NAMES)})\b)[{UPPER}](?:\w|-(?=\w)|['’](?=\w)(?!s\b))+"
+BETWEEN = rf"(?:[{UPPER}]\. ?|(?:{'|'.join(PARTICLES)}) )*"
+NAME = rf"{BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,2}}"
+TITLED = re.compile(rf"\b((?:(?:{TITLE})(?:\.?\s[^\S\n]*|\.))+)(?:(?:med|phil|jur|rer|nat|habil)\. ?)*({NAME})")
+
+#: Letters that a word may be spelt with, the narrowest set first; the last resort is any character.
+ALPHABETS = [ascii_lowercase, "абвгдежзийклмнопрстуфхцчшщъыьэюяё",
+             *("0123456789_" + "".join(c for c in map(chr, range(a, b)) if c.islower()) for a, b in ((0x61, 0x250), (0x400, 0x530)))]
+PLACES = [{c: k for k, c in enumerate(letters, 1)} for letters in ALPHABETS]
+
+#: A hundred syllables of each script, and the ends of names: one for each width of alphabet, so that no two words meet.
+SYLLABLES = {"latin": [a + b for a in "bcdfghjklmnprstvwxyz" for b in "aeiou"], "cyrillic": [a + b for a in "бвгджзйклмнпрстфхцчш" for b in "аеиоу"]}
+ENDS = {("latin", "f"): ("na", "ra", "la"), ("latin", "m"): ("n", "r", "l"), ("latin", "n"): ("s", "t", "m"), ("latin", "last"): ("ck", "rd", "lt"),
+        ("cyrillic", "f"): ("на", "ра", "ла"), ("cyrillic", "m"): ("н", "р", "л"), ("cyrillic", "n"): ("с", "т", "м"),
+        ("cyrillic", "last"): ("нов", "рев", "лин")}
+
+
+def permuted(key: bytes, kind: str, number: int, size: int) -> int:
+    """Where a keyed permutation of range(size) takes ``number``: a Feistel network over a square, walked until inside."""
+    side = isqrt(size - 1) + 1
     while True:
-        yield from blake2b(f"{kind}\0{entity}\0{attempt}\0{block}".encode(), key=key).digest()
-        block += 1
+        left, right = divmod(number, side)
+        for turn in range(8):
+            mixed = blake2b(f"{kind}\0{size}\0{turn}\0{right}".encode(), key=key).digest()
+            left, right = right, (left + int.from_bytes(mixed)) % side
+        number = left * side + right
+        if number < size:
+            return number
+
+
+def renumbered(key: bytes, kind: str, digits: str) -> str:
+    return str(permuted(key, kind, int(digits), 10 ** len(digits))).zfill(len(digits)) if digits else ""
 
 
-def alike(text: str, stream: Iterator[int]) -> str:
-    """Every letter and digit replaced by another of its class; the rest stays."""
-    def one(c: str) -> str:
-        if c.isdigit():
-            return "0123456789"[next(stream) % 10]
-        if c.isalpha():
-            return (str.upper if c.isupper() else str.lower)("abcdefghijklmnopqrstuvwxyz"[next(stream) % 26])
-        return c
-    return "".join(map(one, text))
+def with_digits(text: str, digits: str) -> str:
+    """``text`` with its digits replaced in order."""
+    stream = iter(digits)
+    return re.sub(r"\d", lambda _: next(stream), text)
 
 
 def luhn(digits: str) -> int:
@@ -75,49 +91,74 @@ def luhn(digits: str) -> int:
     return (sum(map(int, digits[-1::-2])) + sum(twice)) % 10
 
 
-def name_part(word: str, pool: list[str], stream: Iterator[int]) -> str:
-    picked = pool[(next(stream) << 8 | next(stream)) % len(pool)]
-    return picked.upper() if word.isupper() and len(word) > 1 else picked
-
-
-def surrogate(key: bytes, kind: str, found: str, attempt: int) -> str:
-    """The replacement of one entity; ``attempt`` draws another."""
-    stream = draws(key, kind, found.lower(), attempt)
+def name_word(key: bytes, role: str, word: str) -> str:
+    """The surrogate of a word in a name; ``role`` is last, or the gender of a given name."""
+    low = word.lower()
+    script = "cyrillic" if re.search(r"[\u0400-\u052f]", low) else "latin"
+    if len(low) == 1:
+        letters = ALPHABETS[script == "cyrillic"]
+        return letters[(letters.find(low) + 1 + permuted(key, "initial", 0, len(letters) - 1)) % len(letters)].upper()
+    if len(low) > 40:
+        low = blake2b(low.encode(), digest_size=16).hexdigest()
+    width = next((k for k, places in enumerate(PLACES) if all(c in places for c in low)), 4)
+    number = 0
+    for c in low:
+        number = number * (len(PLACES[width]) if width < 4 else 0x110000) + (PLACES[width][c] if width < 4 else ord(c) + 1)
+    count = 1
+    while number >= 100 ** count:
+        number -= 100 ** count
+        count += 1
+    number = permuted(key, f"name{width}", number, 100 ** count)
+    new = "".join(SYLLABLES[script][number // 100 ** k % 100] for k in range(count)) + ENDS[script, role][width // 2]
+    if script == "cyrillic" and role == "last" and low[-1] in "ая":
+        new += "а"
+    return new.upper() if word.isupper() else new.capitalize()
+
+
+def surrogate(key: bytes, kind: str, found: str, given: set[str] = frozenset()) -> str:
+    """The replacement of one entity; ``given`` holds words known as given names."""
+    if kind.startswith("name"):
+        words = found.split(" ")
+        roles = [kind[-1] if k < len(words) - 1 or len(words) == 1 and w in given else "last" for k, w in enumerate(words)]
+        return " ".join(w if w in PARTICLES else re.sub(r"[^\W]+", lambda m, r=r: name_word(key, r, m[0]), w) for w, r in zip(words, roles))
     if kind == "email":
-        local = alike(found.partition("@")[0], stream)
-        return f"{local}@mail{next(stream) % 100}.example.{('org', 'net')[next(stream) % 2]}"
+        digest = blake2b(f"email\0{found.lower()}".encode(), key=key).digest()
+        stream = iter(digest[16:] * 2)
+        local = re.sub(r"[^\W_]", lambda m: (("0123456789" if m[0].isdigit() else ascii_lowercase)[(b := next(stream)) % (10 if m[0].isdigit() else 26)]),
+                       found.partition("@")[0].lower())
+        return f"{local}@mail{digest[:10].hex()}.example.org"
+    digits = re.sub(r"\D", "", found)
     if kind == "ip":
-        return "10." + ".".join(str(next(stream)) for _ in range(3))
+        number = permuted(key, kind, int.from_bytes(bytes(map(int, found.split(".")))), 1 << 32)
+        return ".".join(map(str, number.to_bytes(4)))
     if kind == "phone":
         country = re.match(r"\+\d{1,3}(?=[ .(-])", found)
         head = country[0] if country else ""
-        return head + re.sub(r"\d", str(2 + next(stream) % 8), alike(found[len(head):], stream), count=1)
+        return head + with_digits(found[len(head):], renumbered(key, kind, digits[len(head) - 1 if head else 0:]))
     if kind == "card":
-        body = found[0] + alike(found[1:], stream)
-        if luhn(re.sub(r"\D", "", found)) == 0:
-            body = next(b for d in "0123456789" if luhn(re.sub(r"\D", "", b := body[:-1] + d)) == 0)
-        return body
-    if kind in ("name_f", "name_m"):
-        script = "cyrillic" if re.search(r"[А-Яа-яЁё]", found) else "latin"
-        words = found.split(" ")
-        first = [name_part(w, FIRST[script, kind[-1]], stream) for w in words[:-1]]
-        # A late attempt adds a second last name, so that a document never runs out of names.
-        last = [name_part(words[-1], LAST[script, kind[-1]], stream) for _ in range(1 + attempt // 8)]
-        return " ".join([*first, "-".join(last)])
-    return alike(found, stream)
+        # The last digit leaves the same remainder as before, so valid numbers stay valid.
+        body = digits[0] + renumbered(key, kind, digits[1:-1])
+        return with_digits(found, next(b for d in "0123456789" if luhn(b := body + d) == luhn(digits)))
+    return with_digits(found, renumbered(key, kind, digits))
+
+
+def people_in(text: str) -> dict[str, str]:
+    """Names that a cue announces, and each of their words, with the kind of entity they are."""
+    people: dict[str, str] = {}
+    titled = [(m[2], next((g for t in re.findall(r"\w+", m[1]) if (g := TITLES[t]) != "n"), "n")) for m in TITLED.finditer(text)]
+    for name, gender in sorted(titled, key=lambda p: p[1] == "n"):
+        kind = next((people[w] for w in (name, name.split(" ")[0]) if w in people), f"name_{gender}") if gender == "n" else f"name_{gender}"
+        for part in (name, *name.split(" ")):
+            if len(part) > 1 and part not in PARTICLES and not part.endswith("."):
+                people.setdefault(part, kind)
+    return people
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the personal data in ``text``, without overlaps, in order."""
     found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
     found += [(m.start(), m.end(), m.lastgroup if m.lastgroup != "sep" else "card") for m in NUMBERS.finditer(text)]
-    people = {}
-    for m in NAMED.finditer(text):
-        words = m[2].split(" ")
-        name = [w for w in words if w[0].isupper()]
-        if words[0][0].isupper():
-            people[" ".join(name)] = people[name[-1]] = f"name_{TITLES[m[1]]}"
-    if people:
+    if people := people_in(text):
         every = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(people, key=len, reverse=True))) + r")(?!\w)")
         found += [(m.start(), m.end(), people[m[0]]) for m in every.finditer(text)]
     result, end = [], 0
@@ -133,30 +174,10 @@ def replaced(text: str | None, key: bytes) -> tuple[str | None, list[tuple[int,
     spots = entities(text) if text else []
     if not spots:
         return text, []
-    originals = {text[a:b].lower() for a, b, _ in spots}
-    chosen: dict[tuple[str, str], str] = {}
-    taken: set[str] = set()
-    surnames: dict[tuple[str, str], str] = {}
-    # Full names first, so that a surname on its own follows the person it belongs to.
-    for a, b, kind in sorted(spots, key=lambda s: -text[s[0]:s[1]].count(" ") if s[2].startswith("name") else 0):
-        entity = text[a:b]
-        if (kind, entity.lower()) in chosen:
-            continue
-        if (kind, entity.lower()) in surnames:
-            chosen[kind, entity.lower()] = surnames[kind, entity.lower()]
-            continue
-        attempt = 0
-        while ((new := surrogate(key, kind, entity, attempt)).lower() in taken or new.lower() in originals
-               or kind.startswith("name") and set(new.lower().split()) & set(entity.lower().split())):
-            attempt += 1
-        taken.add(new.lower())
-        chosen[kind, entity.lower()] = new
-        if kind.startswith("name") and " " in entity:
-            surnames.setdefault((kind, entity.lower().split(" ")[-1]), new.split(" ")[-1])
-            taken.add(new.lower().split(" ")[-1])
+    given = {w for a, b, kind in spots if kind.startswith("name") for w in text[a:b].split(" ")[:-1]}
     out, at = [], 0
     for a, b, kind in spots:
-        out += [text[at:a], chosen[kind, text[a:b].lower()]]
+        out += [text[at:a], surrogate(key, kind, text[a:b], given)]
         at = b
     return "".join(out) + text[at:], spots
 
