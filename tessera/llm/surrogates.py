@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same type and form.
 
 E-mail and IPv4 addresses, phone, card and social security numbers, and names
-behind a title are found in every text.  Numbers and the words of names go through keyed permutations:
+behind a title, a greeting, a closing, an introduction or a name field are found
+in every text.  Numbers and the words of names go through keyed permutations:
 the same entity gets the same surrogate in every document and different entities
 get different ones, however large the corpus, without any shared table.  E-mail
 addresses carry a digest long enough for that.  Digits stay digits and separators
@@ -35,8 +36,11 @@ NUMBERS = re.compile(
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\w)))")
 
 #: Titles that announce a name, with the gender they tell (f, m, or n for none).
-TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
-          "Señor": "m", "Señora": "f", "Господин": "m", "Госпожа": "f"}
+TITLES = {"Mr": "m", "Mister": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Mx": "n", "Sir": "m", "Lady": "f", "Dr": "n", "Doctor": "n",
+          "Prof": "n", "Professor": "n", "Rev": "n", "Reverend": "n", "Judge": "n", "Captain": "n", "Herr": "m", "Herrn": "m",
+          "Frau": "f", "Doktor": "n", "Monsieur": "m", "Madame": "f", "Mme": "f", "Mlle": "f", "Docteur": "n", "Professeur": "n",
+          "Señor": "m", "Señora": "f", "Señorita": "f", "Doctora": "f", "Profesor": "m", "Profesora": "f",
+          "Господин": "m", "Госпожа": "f", "Доктор": "n", "Профессор": "n"}
 
 #: Words with a capital that follow a cue or a name without being one.
 NO_NAMES = ("All And At But Colleague Colleagues Customer Das Der Die Editor El Er Et Everyone Friend Friends He However Il In Is It La Le "
@@ -50,6 +54,18 @@ BETWEEN = rf"(?:[{UPPER}]\. ?|(?:{'|'.join(PARTICLES)}) )*"
 NAME = rf"{BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,2}}"
 TITLED = re.compile(rf"\b((?:(?:{TITLE})(?:\.?\s[^\S\n]*|\.))+)(?:(?:med|phil|jur|rer|nat|habil)\. ?)*({NAME})")
 
+#: Greetings, closings, introductions and name fields; "file name:" and the like are none.
+CUES = re.compile(
+    r"\b(?:(?:Dear|Hello|Hi|Hey|Hallo|Lieber?|Chère?|Cher|Bonjour|Hola|Querid[oa]|Estimad[oa]|Уважаем(?:ый|ая)|Дорог(?:ой|ая)) "
+    rf"({NAME})(?=\s*(?:[,!:\n]|$))"
+    r"|(?:[Rr]egards|[Ss]incerely(?: yours)?|Cheers|[Ww]ishes|Grüßen?|Cordialement|Saludos|Atentamente|уважением)[,.!]?\s{1,4}"
+    rf"({NAME})(?=[^\S\n]*(?:[\n,.]|$))"
+    r"|(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут) "
+    rf"({NAME})"
+    r"|(?<![^\W_] )(?:(?:[Ff]ull|[Ff]irst|[Ll]ast|[Ff]amily|[Gg]iven|[Pp]atient|[Cc]ustomer|[Cc]ontact)[ _-]?)?"
+    r"(?:[Nn]ame|NAME|[Ss]urname|Vorname|Nachname|Nom|Prénom|Nombre|Apellidos?|Имя|Фамилия)[\"']?\s?[:=]\s?[\"']?"
+    rf"({NAME}))")
+
 #: Letters that a word may be spelt with, the narrowest set first; the last resort is any character.
 ALPHABETS = [ascii_lowercase, "абвгдежзийклмнопрстуфхцчшщъыьэюяё",
              *("0123456789_" + "".join(c for c in map(chr, range(a, b)) if c.islower()) for a, b in ((0x61, 0x250), (0x400, 0x530)))]
@@ -146,7 +162,8 @@ def people_in(text: str) -> dict[str, str]:
     """Names that a cue announces, and each of their words, with the kind of entity they are."""
     people: dict[str, str] = {}
     titled = [(m[2], next((g for t in re.findall(r"\w+", m[1]) if (g := TITLES[t]) != "n"), "n")) for m in TITLED.finditer(text)]
-    for name, gender in sorted(titled, key=lambda p: p[1] == "n"):
+    cued = [(m[m.lastindex], "n") for m in CUES.finditer(text)]
+    for name, gender in sorted(titled + cued, key=lambda p: p[1] == "n"):
         kind = next((people[w] for w in (name, name.split(" ")[0]) if w in people), f"name_{gender}") if gender == "n" else f"name_{gender}"
         for part in (name, *name.split(" ")):
             if len(part) > 1 and part not in PARTICLES and not part.endswith("."):
