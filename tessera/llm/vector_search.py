@@ -7,6 +7,8 @@ back to all blocks.  Phase two collects the entries with a partial score of at
 least cutoff / LISTS: any pair that reaches the cutoff has one.  Phase three
 resolves their remaining scores exactly.  Queries and candidates meet in blocks
 of ``BLOCK`` vectors, so no pair becomes a row before it has passed the cutoff.
+Both passes over the blocks compute all partial scores: the cutoff saves rows, not
+products.
 
 Components x become floor(scale * x).  Vectors that are null or hold null or
 non-finite components take no part; shorter vectors are filled up with zeros.
