@@ -11,6 +11,7 @@ numbers) return to the driver between steps.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +91,37 @@ def tune_cutpoints(scored: DataFrame, score: str, label: str, start: list[float]
         if not moved:
             break
     return cuts, first, best
+
+
+def tune_binned(counts: np.ndarray) -> tuple[list[int], float, float]:
+    """(cut bins, kappa at start, kappa at the end) from rows per score bin and class.
+
+    A class is the number of cut bins at or below the score's bin.  Cuts start where
+    they give predictions the classes' own sizes; each then moves to the bin
+    with the highest kappa (ties: the lowest bin) until no move raises it.
+    """
+    bins, classes = counts.shape
+    below = np.vstack([np.zeros(classes), np.cumsum(counts, axis=0)])
+    sizes = counts.sum(axis=0)
+    weights = (np.arange(classes)[:, None] - np.arange(classes)) ** 2
+
+    def kappa(cuts: np.ndarray) -> np.ndarray:
+        """Kappa of every row of cuts; 0 where chance alone would agree fully."""
+        edges = np.hstack([np.zeros((len(cuts), 1), int), cuts, np.full((len(cuts), 1), bins)])
+        table = np.diff(below[edges], axis=1)
+        chance = (table.sum(axis=2)[:, :, None] * sizes * weights).sum(axis=(1, 2)) / max(sizes.sum(), 1)
+        return np.where(chance > 0, 1 - (table * weights).sum(axis=(1, 2)) / np.where(chance > 0, chance, 1), 0.0)
+
+    cuts = np.searchsorted(below[1:].sum(axis=1), np.cumsum(sizes)[:-1], side="right")
+    first = best = float(kappa(cuts[None])[0])
+    moved = True
+    while moved:
+        moved = False
+        for j in range(classes - 1):
+            low, high = cuts[j - 1] if j else 0, cuts[j + 1] if j + 2 < classes else bins
+            tried = np.repeat(cuts[None], high - low + 1, axis=0)
+            tried[:, j] = np.arange(low, high + 1)
+            values = kappa(tried)
+            if values.max() > best + 1e-12:
+                best, cuts, moved = float(values.max()), tried[values.argmax()], True
+    return [int(c) for c in cuts], first, best

@@ -78,9 +78,10 @@ def power_mean(col: str, p: float) -> Column:
 
 
 def pearson(a: Column, b: Column) -> Column:
-    """Pearson correlation; null when either side is constant."""
+    """Pearson correlation over rows where both are known; null when either side is constant there."""
+    a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
     constant = (F.min(a) == F.max(a)) | (F.min(b) == F.max(b))
-    return F.when(constant | (F.count(a * b) < 2), F.lit(None).cast("double")).otherwise(F.corr(a, b))
+    return F.when(~constant, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
 
 
 def kendall_tau_b(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -119,3 +120,10 @@ def spearman(df: DataFrame, a: str, b: str) -> DataFrame:
     rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
     r = average_rank(average_rank(rows, a, "__ra"), b, "__rb")
     return r.agg(pearson(F.col("__ra"), F.col("__rb")).alias("spearman"))
+
+
+def quadratic_kappa(actual: Column, predicted: Column) -> Column:
+    """Aggregate: quadratic weighted kappa of two class numbers; null when chance alone agrees fully."""
+    a, p = actual.cast("double"), predicted.cast("double")
+    chance = F.avg(a * a) + F.avg(p * p) - 2 * F.avg(a) * F.avg(p)
+    return 1 - F.try_divide(F.avg((a - p) * (a - p)), chance)
