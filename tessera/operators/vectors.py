@@ -8,11 +8,15 @@ itself works.  Counting, scaling and normalising then run JVM-side.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 
+VECTOR = VectorUDT()
+
 
 def tfidf_vectorizer(vocabulary: DataFrame, terms_col: str, out: str = "features",
                      max_terms: int = 1_000_000) -> PipelineModel:
@@ -35,3 +39,11 @@ def tfidf_vectorizer(vocabulary: DataFrame, terms_col: str, out: str = "features
 
 def drop_vector_temps(df: DataFrame) -> DataFrame:
     return df.drop("__counts", "__scaled")
+
+
+def sparse_vectors(indices: list[np.ndarray], values: list[np.ndarray], size: int) -> pa.Array:
+    """Arrow form of one sparse vector per pair of arrays; ``VECTOR`` is its Spark type."""
+    ends = pa.array(np.cumsum([0, *map(len, indices)]), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*parts, np.zeros(0, kind)]).astype(kind))) for parts, kind in ((indices, np.int32), (values, np.float64))]
+    n = len(indices)
+    return pa.StructArray.from_arrays([pa.array(np.zeros(n, np.int8)), pa.array(np.full(n, size, np.int32)), *lists], ["type", "size", "indices", "values"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans.listing_models import saved_price_model
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
@@ -48,3 +49,11 @@ def pet_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_files(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.file_tables(tables)[1].read(spark).select("path", "status", F.col("body"))
+
+
+def listing_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of unpriced listings that arrive as a stream, by the saved encoders and price model."""
+    root = scratch_path(spark, "listing_incremental_scoring")
+    q = jobs.start_price_scoring(spark, table_glob(data_dir, "listings"), saved_price_model(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema("train_id bigint, price double").parquet(f"{root}/table")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tessera.functions.dates import epoch_seconds, hour_start
+from tessera.plans.listing_models import load_price_model
 from tessera.plans.pet_files import catalogue
 from tessera.sources.tables import schema_of
 from tessera.streaming.keyed_table import KeyedTable
@@ -100,3 +101,20 @@ def start_file_ingest(spark: SparkSession, source: str, pets: DataFrame, tables:
     w = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="30 seconds")
     return w.start()
+
+
+def start_price_scoring(spark: SparkSession, source: str, model: str, table: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+    """Append the price of every unpriced listing that arrives to a Parquet table, by the saved model in folder ``model``.
+
+    Each listing is priced on its own, so the size of a batch changes nothing, and the
+    file sink takes every batch once, also after a restart.
+    """
+    reader = spark.readStream.schema(schema_of("listings"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    unpriced = reader.parquet(source).where("price IS NULL")
+    priced = load_price_model(spark, model).price(unpriced).withColumnRenamed("prediction", "price")
+    w = priced.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="30 seconds")
+    return w.outputMode("append").start()
