@@ -9,7 +9,10 @@ outside the hold-out only.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -38,22 +41,37 @@ def logistic_l2(features: str, label: str, c: float, n_train: int, max_iter: int
                               elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-8)
 
 
-def tfidf_logistic_scores(spark: SparkSession, data_dir: str, c: float = 0.5, holdout: float = 0.1) -> DataFrame:
-    """(id, in_holdout, label, probability) for every comment; label and in_holdout null when unlabelled."""
-    docs = comments(spark, data_dir).select("id", "target", unigrams_and_pairs(F.col("comment_text")).alias("terms"))
-    vocab = kept_terms(docs, term_frequencies(docs, "id", F.col("terms")), MIN_DF, MAX_TERMS)
+@dataclass
+class TextModel:
+    """A fitted classifier, and all comments with their terms: (id, in_holdout, label, terms)."""
+
+    data: DataFrame
+    vectorizer: PipelineModel
+    model: LogisticRegressionModel
+
+    def score(self, df: DataFrame, out: str = "probability") -> DataFrame:
+        """``df`` with the probability that its ``terms`` are toxic."""
+        scored = self.model.transform(drop_vector_temps(self.vectorizer.transform(df)))
+        return scored.withColumn("__p", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction").withColumnRenamed("__p", out)
+
+
+def tfidf_logistic_model(spark: SparkSession, data_dir: str, c: float = 0.5, holdout: float = 0.1) -> TextModel:
+    """The logistic model on word and pair TF-IDF, fitted on labelled comments outside the hold-out."""
+    docs = cut_lineage(comments(spark, data_dir).select("id", "target", unigrams_and_pairs(F.col("comment_text")).alias("terms")))
+    vocab = cut_lineage(kept_terms(docs, term_frequencies(docs, "id", F.col("terms")), MIN_DF, MAX_TERMS))
     vectorizer = tfidf_vectorizer(vocab, "terms", max_terms=MAX_TERMS)
     lab = docs.where(F.col("target").isNotNull()).select("id")
     split = holdout_split(lab, "id", fraction=holdout).select("id", "in_holdout")
-    data = docs.join(split, "id", "left").withColumn(
-        "label", F.when(F.col("target").isNotNull(), F.when(F.col("target") >= 0.5, 1.0).otherwise(0.0)))
-    data = drop_vector_temps(vectorizer.transform(data))
-    train = data.where(F.col("in_holdout") == F.lit(False))
-    n_train = train.count()
-    model = logistic_l2("features", "label", c, n_train).fit(train)
-    scored = model.transform(data)
-    return scored.select("id", "in_holdout", F.col("label").cast("int").alias("label"),
-                         vector_to_array("probability")[1].alias("probability"))
+    data = cut_lineage(docs.join(split, "id", "left").select(
+        "id", "in_holdout", F.when(F.col("target").isNotNull(), F.when(F.col("target") >= 0.5, 1.0).otherwise(0.0)).alias("label"), "terms"))
+    train = cut_lineage(drop_vector_temps(vectorizer.transform(data.where(F.col("in_holdout") == F.lit(False)))).select("label", "features"))
+    return TextModel(data, vectorizer, logistic_l2("features", "label", c, train.count()).fit(train))
+
+
+def tfidf_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, in_holdout, label, probability) for every comment; label and in_holdout null when unlabelled."""
+    fitted = tfidf_logistic_model(spark, data_dir)
+    return fitted.score(fitted.data).select("id", "in_holdout", F.col("label").cast("int").alias("label"), "probability")
 
 
 def tfidf_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
