@@ -26,6 +26,7 @@ from tessera.plans.comments import (SEQUENCE_LENGTH, SEQUENTIAL_RULES, build_voc
                                     rewrite_sequential, stratified_folds, term_frequencies, unigrams_and_pairs,
                                     with_clean_text, word_ids)
 from tessera.session import cut_lineage
+from tessera.sources.submissions import submitted
 
 MIN_DF = 10
 MAX_TERMS = 100_000
@@ -154,8 +155,8 @@ def comment_threshold_classifier(spark: SparkSession, data_dir: str) -> DataFram
     scores = cut_lineage(threshold_fold_scores(spark, data_dir))
     final = fold_thresholds(scores).agg(F.avg("threshold").alias("__t"))
     unl = scores.where(F.col("label").isNull()).groupBy("id").agg(F.avg("probability").alias("__p"))
-    return unl.crossJoin(F.broadcast(final)).select(  # one-row threshold
-        "id", F.when(F.col("__p") >= F.col("__t"), 1).otherwise(0).cast("int").alias("prediction"))
+    return submitted(unl.crossJoin(F.broadcast(final)).select(  # one-row threshold
+        "id", F.when(F.col("__p") >= F.col("__t"), 1).otherwise(0).cast("int").alias("prediction")), "toxic-comments")
 
 
 def comment_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions.dates import epoch_seconds, hour_start
 from tessera.plans.listing_models import load_price_model
-from tessera.plans.pet_files import catalogue
+from tessera.plans.pet_files import METADATA_SCHEMA, SENTIMENT_SCHEMA, catalogue
 from tessera.sources.tables import schema_of
 from tessera.streaming.keyed_table import KeyedTable
 
@@ -77,15 +77,26 @@ def start_panel_upsert(spark: SparkSession, source: str, table: str, checkpoint:
 FILE_DDL = "path string, kind string, pet_id string, photo_no int, status string, known_pet boolean, body string"
 
 
+def fields(ddl: str) -> str:
+    """Column declarations as the fields of a struct."""
+    return StructType.fromDDL(ddl).simpleString()[len("struct<"):-1]
+
+
+def parsed(cat: DataFrame) -> DataFrame:
+    """Catalogued files with their documents, each in the column of its kind; null where a file does not parse."""
+    of_kind = lambda kind, schema: F.when((F.col("kind") == kind) & (F.col("status") == "ok"), F.from_json("body", schema))
+    return cat.withColumns({"sentiment": of_kind("sentiment", SENTIMENT_SCHEMA), "metadata": of_kind("metadata", METADATA_SCHEMA)})
+
+
 def file_tables(path: str) -> tuple[KeyedTable, KeyedTable]:
-    docs = KeyedTable(f"{path}/documents", ["path"], StructType.fromDDL(FILE_DDL))
+    docs = KeyedTable(f"{path}/documents", ["path"], StructType.fromDDL(f"{FILE_DDL}, sentiment struct<{fields(SENTIMENT_SCHEMA)}>, metadata struct<{fields(METADATA_SCHEMA)}>"))
     bad = KeyedTable(f"{path}/quarantine", ["path"], StructType.fromDDL(FILE_DDL))
     return docs, bad
 
 
 def start_file_ingest(spark: SparkSession, source: str, pets: DataFrame, tables: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, trigger_once: bool = True) -> StreamingQuery:
-    """Catalogue arriving pet JSON files by path; files that do not parse also go to quarantine."""
+    """Store arriving pet JSON files parsed, by path; files that do not parse also go to quarantine."""
     reader = spark.readStream.schema(schema_of("pet_files"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -94,7 +105,7 @@ def start_file_ingest(spark: SparkSession, source: str, pets: DataFrame, tables:
 
     def ingest(df: DataFrame, bid: int) -> None:
         cat = catalogue(df, pets).persist()
-        docs.write_batch(cat, bid)
+        docs.write_batch(parsed(cat), bid)
         bad.write_batch(cat.where(F.col("status") != "ok"), bid)
         cat.unpersist()
 

@@ -88,3 +88,6 @@ def test_file_ingest_matches_validation(spark):
     cols = ["path", "kind", "pet_id", "photo_no", "status", "known_pet"]
     assert rows(docs.read(spark), cols) == rows(pet_file_validation(spark, d), cols)
     assert bad.read(spark).where("status = 'ok'").count() == 0
+    stored = docs.read(spark)
+    assert stored.where("(status = 'ok' AND kind = 'sentiment') <> (sentiment IS NOT NULL)").count() == 0
+    assert stored.where("sentiment.documentSentiment.magnitude IS NOT NULL").count() > 0 < stored.where("size(metadata.labelAnnotations) > 0").count()
