@@ -154,11 +154,13 @@ def comment_text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of the six labels each labelled comment carries, and its non-zero rated shares."""
-    df = with_labels(labelled(comments(spark, data_dir)))
-    label_sum = sum((F.col(n) for n, _ in LABELS), F.lit(0))
+    df = labelled(comments(spark, data_dir))
     shares = ["target", *AUXILIARY]
     nonzero = sum((F.when(F.col(s).isNotNull() & (F.col(s) != 0), 1).otherwise(0) for s in shares), F.lit(0))
-    return df.select("id", label_sum.cast("int").alias("label_sum"), nonzero.cast("int").alias("nonzero_shares"))
+    # Two labels take the names of their shares, so the shares are counted first.
+    df = with_labels(df.withColumn("nonzero_shares", nonzero.cast("int")))
+    label_sum = sum((F.col(n) for n, _ in LABELS), F.lit(0))
+    return df.select("id", label_sum.cast("int").alias("label_sum"), "nonzero_shares")
 
 
 def sample_weights(df: DataFrame, identities=IDENTITIES, cutoff: float = 0.5) -> DataFrame:

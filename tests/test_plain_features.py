@@ -1,4 +1,4 @@
-"""Lags, growth, changes and bands against plain pandas versions on the medium tables."""
+"""Lags, growth, changes, trends, bands and label totals against plain pandas versions on the medium tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.plans import panel, pets
+from tessera.plans import comments, panel, pets
 from tests.conftest import data_root
 
 
@@ -57,3 +57,33 @@ def test_age_bands_close_on_the_right_and_fee_bands_on_the_left(spark, data_dir)
     age = pd.cut(rows.age, [-np.inf, 3, 12, 36, 96, np.inf], labels=["<=3", "4-12", "13-36", "37-96", ">96"])
     fee = pd.cut(rows.fee, [0, 1, 50, 200, np.inf], right=False, labels=["free", "low", "mid", "high"])
     assert (found.age_band == age.astype(str)).all() and (found.fee_band == fee.astype(str)).all()
+
+
+def test_monthly_changes_and_state_trends(spark, data_dir):
+    grid = panel.panel_complete_grid(spark, data_dir).toPandas().sort_values(["cfips", "step"])
+    rows = grid[grid.step <= 40].copy()
+    now = rows.microbusiness_density.astype(float)
+    before = rows.groupby("cfips").microbusiness_density.shift(1).astype(float).fillna(now)
+    rows["change"] = np.where(before == 0, (now > 0).astype(float), np.abs(now / before.where(before != 0, 1) - 1))
+    want = rows.groupby("step").change.agg(["size", "sum"])
+    found = panel.panel_change_profile(spark, data_dir).toPandas().set_index("step").loc[want.index]
+    assert (found.counties == want["size"]).all() and np.allclose(found.total_change, want["sum"]) and found.total_change[0] == 0
+    trends = panel.county_density_trends(spark, data_dir).toPandas().set_index("state")
+    known = grid[grid.microbusiness_density.notna()]
+    groups = known.groupby(known.state.str.strip().str.lower())
+    assert len(trends) == groups.ngroups
+    for state, one in groups:
+        slope, start = np.polyfit(one.step.astype(float), one.microbusiness_density.astype(float), 1)
+        assert np.allclose(trends.loc[state, ["n", "slope", "intercept"]].astype(float), [len(one), slope, start])
+
+
+def test_label_totals_and_blended_scores(spark, data_dir):
+    rows = comments.comments(spark, data_dir).toPandas().set_index("id")
+    rows = rows[rows.target.notna()]
+    shares = rows[["target", "severe_toxicity", "obscene", "identity_attack", "insult", "threat"]]
+    totals = comments.comment_label_totals(spark, data_dir).toPandas().set_index("id").loc[rows.index]
+    assert (totals.label_sum == (shares >= 0.5).sum(axis=1)).all() and (totals.nonzero_shares == (shares.fillna(0) != 0).sum(axis=1)).all()
+    found = comments.comment_score_blend(spark, data_dir).toPandas().set_index("id").loc[rows.index]
+    scores, weights = rows[["insult", "obscene", "threat"]].to_numpy(), np.array([1, 2, 4]) / 7
+    assert np.allclose(found.blend, scores @ weights, equal_nan=True)
+    assert np.allclose(found.log_blend, np.exp(np.log(scores + 1e-6) @ weights) - 1e-6, equal_nan=True)
