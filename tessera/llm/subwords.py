@@ -1,23 +1,26 @@
-"""Subword ids of whole texts from a public tokenizer file, each distinct word encoded once.
+"""Subword ids of whole texts from a public tokenizer file.
 
-A byte-level BPE file splits a text into words before it merges bytes, so the
-ids of a text are those of its words in a row.  Words seen before come from a
-bounded table in the worker; the tokenizers library encodes the others.
+The file's table of byte sequences is given to the tiktoken library, which encodes whole texts several times faster than
+the file's own library and gives the same ids: in these files ids ascend in the order of merges.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 #: How byte-level BPE files of this family split text before merging.
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|"""
-                      r"""\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
+WORDS = (r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|"""
+         r"""\s++$|\s+(?!\S)|\s""")
+
+#: White space up to the character that belongs to the next word, where it is too long for the library's pattern.
+LONG_SPACE = regex.compile(r"(\p{White_Space}{10000,}(?!\P{White_Space}))")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,36 +34,39 @@ def special_strings(tokenizer: Tokenizer) -> tuple[regex.Pattern | None, dict[st
     return (regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None), added
 
 
-class SubwordEncoder:
-    """Encodes texts with the file at ``path``; ``most_words`` bounds the table of known words."""
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in the file: printable ones for themselves, the others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
-    def __init__(self, path: str, most_words: int = 400_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.split, added = special_strings(self.tokenizer)
-        self.added = {s: np.uint32(i).tobytes() for s, i in added.items()}
-        self.most_words, self.known = most_words, dict(self.added)
 
-    def words(self, text: str) -> list[str]:
-        if self.split is None or not any(s in text for s in self.added):
-            return WORDS.findall(text)
-        return [w for part in self.split.split(text) for w in ([part] if part in self.added else WORDS.findall(part))]
+class SubwordEncoder:
+    """Encodes texts with the byte-level BPE file at ``path``."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        _, added = special_strings(Tokenizer.from_file(path))
+        byte = byte_letters()
+        ranks = {bytes(byte[c] for c in letters): i for letters, i in vocabulary.items() if letters not in added}
+        self.library = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
+
+    def ids(self, text: str) -> bytes:
+        try:
+            return self.library.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        except ValueError:
+            parts = LONG_SPACE.split(text)
+            if len(parts) == 1:
+                raise
+            return b"".join(map(self.ids, parts))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers; null is empty."""
-        split = [self.words(text) if text else [] for text in texts]
-        needed = set().union(*split)
-        new = list(needed - self.known.keys())
-        if len(self.known) + len(new) > self.most_words:
-            self.known = dict(self.added)
-            new = list(needed - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        of = self.known.__getitem__
-        return [b"".join(map(of, words)) for words in split]
+        return [self.ids(text) if text else b"" for text in texts]
 
 
 @lru_cache(1)
 def encoder(path: str) -> SubwordEncoder:
     """The encoder of a file, one per worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return SubwordEncoder(path)
