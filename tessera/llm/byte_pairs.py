@@ -1,146 +1,110 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
-
-A text is split into words by a regular expression.  Each distinct word of a
-stretch of text is an array of bytes over which a fold merges, step by step, the
-pair of lowest rank.  Ranks stand in a literal: an array of small maps,
-addressed by hash, because Spark searches a map from end to end.  Decoding joins
-the ids' bytes.
-
-The most frequent words of a sample are folded beforehand and stand in a literal
-of the same form.  The sample decides only how much work is saved: a word that
-is not in it is folded where it occurs, with the same ids.
-
-Bytes are written as the Latin-1 characters of the same numbers.  Null and
-empty texts have no ids.  Repeated rows are encoded each for itself.  The fold
-takes time with the square of a word's length, so a text without any break is
-slow, but right.
+"""Byte-level BPE encoding and decoding.
+
+A text is split into words by a regular expression.  In the bytes of a word the
+pair of lowest rank, the first of them, merges until no pair has a rank.  The
+pairs wait in a heap, so a text without any break takes little more than time
+with its length.  Decoding joins the ids' bytes.
+
+Each worker process keeps the ids of words that it has met, up to a bound.  That
+saves work only: a word that is not kept is merged again, with the same ids.
+Null and empty texts have no ids.  Repeated rows are encoded each for itself.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-from collections.abc import Callable
-
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.subwords import tokenizer_path
+from tessera.llm.text_arrays import schema_with, text_slices
 from tessera.sources.tables import read_table
 
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+|"
-         r"\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
-
-#: Maps in a literal, and words whose distinct ones are encoded together.
-MAPS, STRETCH = 16384, 1000
-
-#: Texts in the sample of frequent words, words taken from it, and the longest word taken.
-SAMPLE_TEXTS, FREQUENT, LONGEST = 2000, 50_000, 40
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def table_of(entries: dict[str, object], kind: str) -> Column:
-    """``entries`` as a literal for ``find``."""
-    maps: list[dict[str, object]] = [{} for _ in range(MAPS)]
-    for key, value in entries.items():
-        maps[xxhash.xxh64_intdigest(key.encode(), 42) % MAPS][key] = value
-    return F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{kind}>>")
-
-
-def find(table: Column, key: Column) -> Column:
-    """The value of a string in ``table``, null if it has none."""
-    return F.get(table, F.xxhash64(key).bitwiseAND(F.lit(MAPS - 1)).cast("int"))[key]
-
-
-def words_in(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))
+WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++|"""
+                      r"""\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 
+#: Words that a worker process keeps, and the longest word kept.
+MOST_WORDS, LONGEST = 500_000, 40
 
-class BytePairs:
-    """Column expressions that encode and decode by the ranks in the file at ``path``.
 
-    ``frequent`` may hold the ids of words that are not to be folded again.
-    """
+class BytePairs(dict[str, tuple[int, ...]]):
+    """Encodes and decodes by the ranks in the file at ``path``; as a dictionary it gives the ids of any word."""
 
-    def __init__(self, path: str, frequent: dict[str, list[int]] | None = None):
+    def __init__(self, path: str):
+        super().__init__()
         with open(path, "rb") as file:
-            ranks = {base64.b64decode(a).decode("latin-1"): int(b) for a, b in map(bytes.split, file)}
-        pieces = [""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            pieces[rank] = piece
-        self.ranks = table_of(ranks, "int")
-        self.frequent = table_of(frequent or {}, "array<int>")
-        self.pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-
-    def merged(self, word: Column, ranks: Column) -> Column:
-        """Pieces of a word: the pair of lowest rank, the first of them, merges until no pair has a rank."""
-        letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substring(word, i, F.lit(1)))
-
-        def step(state: Column, _: Column) -> Column:
-            pairs = F.transform(state.pieces, lambda p, i: F.struct(
-                find(ranks, F.concat(p, F.get(state.pieces, i + 1))).alias("rank"), i.alias("at")))
-            best = F.array_min(F.filter(pairs, lambda p: p.rank.isNotNull()))
-            merge = lambda b: F.when(b.isNull(), F.struct(state.pieces.alias("pieces"), F.lit(True).alias("done"))).otherwise(F.struct(
-                F.concat(F.slice(state.pieces, F.lit(1), b["at"]),
-                         F.array(F.concat(F.get(state.pieces, b["at"]), F.get(state.pieces, b["at"] + 1))),
-                         F.slice(state.pieces, b["at"] + 3, F.size(state.pieces))).alias("pieces"), F.lit(False).alias("done")))
-            return F.when(state.done, state).otherwise(let(best, merge))
-
-        start = F.struct(letters.alias("pieces"), F.lit(False).alias("done"))
-        return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, lambda s: s.pieces)
-
-    def word_ids(self, word: Column, ranks: Column) -> Column:
+            self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+        self.pieces = {rank: piece for piece, rank in self.ranks.items()}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.merged(word.encode())
+        if len(word) <= LONGEST:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def merged(self, word: bytes) -> tuple[int, ...]:
         """Ids of one word: its own rank if it has one, else those of its merged pieces."""
-        latin = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-        return let(latin, lambda w: let(find(ranks, w), lambda r: F.when(r.isNotNull(), F.array(r))
-                                        .otherwise(F.transform(self.merged(w, ranks), lambda p: find(ranks, p)))))
-
-    def encode(self, text: Column) -> Column:
-        """Array of the ids of a text."""
-
-        def with_rare(part: Column, found: Column, ranks: Column) -> Column:
-            rare = F.array_distinct(F.filter(part, lambda w, i: F.get(found, i).isNull()))
-            folded = let(rare, lambda d: F.map_from_arrays(d, F.transform(d, lambda w: self.word_ids(w, ranks))))
-            return let(folded, lambda m: F.transform(part, lambda w, i: F.coalesce(F.get(found, i), m[w])))
-
-        def stretch_ids(part: Column, ranks: Column, frequent: Column) -> Column:
-            return F.flatten(let(F.transform(part, lambda w: find(frequent, w)), lambda found: F.when(
-                F.exists(found, F.isnull), with_rare(part, found, ranks)).otherwise(found)))
-
-        stretches = lambda words, ranks, frequent: F.transform(
-            F.sequence(F.lit(0), F.size(words), F.lit(STRETCH)),
-            lambda k: let(F.slice(words, k + 1, F.lit(STRETCH)), lambda part: stretch_ids(part, ranks, frequent)))
-        # Bound to a name, each literal stands in the plan, and travels to the tasks, once.
-        return F.flatten(let(self.ranks, lambda ranks: let(self.frequent, lambda frequent: let(
-            words_in(text), lambda words: stretches(words, ranks, frequent)))))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes of an array of ids."""
-        return F.encode(F.array_join(let(self.pieces, lambda pieces: F.transform(ids, lambda i: F.get(pieces, i))), ""), "ISO-8859-1")
-
-
-def frequent_words(docs: DataFrame, path: str, text: str = "text") -> dict[str, list[int]]:
-    """Ids of the FREQUENT most frequent words in about SAMPLE_TEXTS texts, picked by a hash of the text."""
-    texts = docs.select(F.col(f"`{text}`").alias("text"))
-    lot = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) * F.lit(float(texts.count())) < F.lit(float(SAMPLE_TEXTS << 40))
-    words = texts.where(lot).select(F.explode(words_in(F.col("text"))).alias("word")).where(F.length("word") <= LONGEST)
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
-    pairs = BytePairs(path)
-    ids = let(pairs.ranks, lambda ranks: pairs.word_ids(F.col("word"), ranks))
-    spread = top.select("word").repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
-    return {row.word: row.ids for row in spread.select("word", ids.alias("ids")).collect()}
+        ranks, size = self.ranks, len(word)
+        if word in ranks:
+            return (ranks[word],)
+        # A piece is known by its start; ``end`` is 0 for a start that was merged into the piece before it.
+        end, before = list(range(1, size + 1)), list(range(-1, size))
+        pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+        heapify(pairs)
+        while pairs:
+            _, start, stop = heappop(pairs)
+            middle = end[start]
+            if not middle or middle == size or end[middle] != stop:
+                continue  # one of the two has merged with another piece since
+            end[start], end[middle], before[stop] = stop, 0, start
+            around = [(start, end[stop])] if stop < size else []
+            if start:
+                around.append((before[start], stop))
+            for a, b in around:
+                if (rank := ranks.get(word[a:b])) is not None:
+                    heappush(pairs, (rank, a, b))
+        return tuple(ranks[word[i:e]] for i, e in enumerate(end) if e)
+
+    def encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self.__getitem__, WORDS.findall(text))))
+
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, ids))
+
+
+@lru_cache(1)
+def byte_pairs(path: str) -> BytePairs:
+    """The ranks of a file, read once per worker process."""
+    return BytePairs(path)
 
 
 def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids`` and the bytes ``decoded`` from them; columns of those names are replaced."""
-    pairs = BytePairs(path, frequent_words(docs, path, text))
-    found = docs.withColumn("ids", pairs.encode(F.coalesce(F.col(text), F.lit(""))))
-    return found.withColumn("decoded", pairs.decode(F.col("ids")))
+    docs = docs.drop(*{"ids", "decoded"} - {text})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(path)
+        for part in text_slices(batches, text):
+            ids, decoded = [np.zeros(0, np.int32)], []
+            for value in part.column(text).to_pylist():
+                found = pairs.encode(value or "")
+                ids.append(np.array(found, np.int32))
+                decoded.append(pairs.decode(found))
+            ends = np.cumsum([len(i) for i in ids], dtype=np.int32)
+            yield (part.append_column("ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
+                   .append_column("decoded", pa.array(decoded, pa.binary())))
+
+    return docs.mapInArrow(run, schema_with(docs, "ids array<int>, decoded binary"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
