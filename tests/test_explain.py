@@ -87,3 +87,13 @@ def test_binned_cuts_reach_the_best_kappa_of_all():
         cuts, first, best = tune_binned(counts)
         assert best == pytest.approx(kappa(counts, cuts)) and best >= first
         assert best >= max(kappa(counts, c) for c in combinations_with_replacement(range(9), 2)) - 0.05
+
+
+def test_leaves_give_the_contributions_of_changed_copies(rows, models):
+    score = lambda df: mean_score(df, models)
+    used = [int(k) for k in np.flatnonzero(explain.mean_importances(models))]
+    found, want = (explain.contributions(rows, rows.where("fold = 0"), "id", NAMES, used, score, orders=5, trees=trees).toPandas()
+                   .sort_values(["id", "feature"]).reset_index(drop=True) for trees in (models, []))
+    assert found[["id", "feature"]].equals(want[["id", "feature"]])
+    for column in ("value", "contribution", "base_value", "score"):
+        assert np.allclose(found[column], want[column])
