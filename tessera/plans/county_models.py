@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, gathered
 from tessera.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def impute_by_model(df: DataFrame, col: str, predictors: list[str], trees: int =
     if train.isEmpty():
         return df
     forest = RandomForestRegressor(featuresCol="__features", labelCol="__label", predictionCol="__guess", numTrees=trees, maxDepth=10, maxBins=256,
-                                   featureSubsetStrategy="all", seed=7).fit(train)
+                                   featureSubsetStrategy="all", seed=7).fit(gathered(train))
     guess = F.when(complete, F.col("__guess")).cast(df.schema[col].dataType)
     return forest.transform(assembler.transform(df)).withColumn(col, F.coalesce(col, guess)).drop("__features", "__guess")
 

@@ -18,7 +18,7 @@ from tessera.operators.out_of_fold import fit_each
 from tessera.operators.timeseries import smape
 from tessera.plans.panel import (LAG_COLUMNS, LAST_OBSERVED_STEP, ROT_COLUMNS, add_lag_features, autocorrelations, build_complete_grid,
                                  growth_targets, last_active, panel_naive_backtest, panel_rows, repaired_series, rotated_coordinates)
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, gathered
 from tessera.sources.submissions import submitted
 from tessera.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def growth_model(train: DataFrame) -> PipelineModel:
     """Boosted trees on the clipped growth, which no single odd month can pull far."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = GBTRegressor(featuresCol="features", labelCol="target_clipped", predictionCol="growth",
-                         maxIter=20, maxDepth=4, stepSize=0.1, maxBins=128, seed=7).fit(assembler.transform(train))
+                         maxIter=20, maxDepth=4, stepSize=0.1, maxBins=128, seed=7).fit(gathered(assembler.transform(train)))
     return PipelineModel([assembler, model])
 
 

@@ -97,3 +97,14 @@ def test_leaves_give_the_contributions_of_changed_copies(rows, models):
     assert found[["id", "feature"]].equals(want[["id", "feature"]])
     for column in ("value", "contribution", "base_value", "score"):
         assert np.allclose(found[column], want[column])
+
+
+def test_fits_see_no_more_partitions_than_cores(rows):
+    seen = []
+
+    class Counting:
+        def fit(self, data):
+            seen.append(data.rdd.getNumPartitions())
+
+    fit_folds(rows.repartition(40), Counting(), 2)
+    assert len(seen) == 2 and max(seen) <= rows.sparkSession.sparkContext.defaultParallelism
