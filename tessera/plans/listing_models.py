@@ -24,7 +24,7 @@ from tessera.operators.stats import exact_quantiles
 from tessera.operators.vectors import VECTOR, sparse_vectors
 from tessera.plans.listings import (CAPS, LEVELS, MISSING, STOP_WORDS, apply_caps, category_levels, fill_missing, fit_caps, is_training,
                                     listings, price_tag)
-from tessera.session import cut_lineage, spread
+from tessera.session import cut_lineage, gathered, spread
 from tessera.sources.saved import saved
 from tessera.sources.submissions import submitted
 
@@ -121,7 +121,7 @@ def fit_price_model(train: DataFrame, folder: str) -> None:
     lists.agg(F.avg(F.log1p("price")).alias("mean")).write.parquet(f"{folder}/mean")
     mean = spark.read.parquet(f"{folder}/mean").first()["mean"]
     rows = cut_lineage(spread(encoded(lists, used_slots(spark, folder))).withColumn("label", F.log1p("price") - mean))
-    FMRegressor(factorSize=4, maxIter=40, stepSize=0.003, regParam=0.1, initStd=0.01, solver="adamW", seed=7).fit(rows).save(f"{folder}/model")
+    FMRegressor(factorSize=4, maxIter=40, stepSize=0.003, regParam=0.1, initStd=0.01, solver="adamW", seed=7).fit(gathered(rows)).save(f"{folder}/model")
 
 
 def used_slots(spark: SparkSession, folder: str) -> np.ndarray:

@@ -49,3 +49,16 @@ def test_stream_prices_equal_table_prices_after_a_restart(spark):
             jobs.start_price_scoring(spark, f"{work}/in", M.saved_price_model(spark, data_dir), f"{work}/out", f"{work}/state", max_files_per_trigger=1).awaitTermination()
     found = [tuple(r) for r in spark.read.parquet(f"{work}/out").collect()]
     assert len(found) == len(want) and dict(found) == pytest.approx(want)
+
+
+def test_the_price_fit_sees_no_more_partitions_than_cores(spark, sf01, tmp_path, monkeypatch):
+    from tessera.plans import listing_models
+    seen = []
+
+    class Unsaved:
+        def save(self, path):
+            pass
+
+    monkeypatch.setattr(listing_models.FMRegressor, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or Unsaved())
+    listing_models.fit_price_model(listing_models.listings(spark, sf01).where("price > 0"), str(tmp_path / "model"))
+    assert seen and seen[0] <= spark.sparkContext.defaultParallelism
