@@ -22,7 +22,7 @@ from tessera.operators.splits import holdout_split
 from tessera.plans.comment_models import logistic_l2
 from tessera.plans.projects import (HASH_BUCKETS, HASHED, STANDARDIZED, projects, resource_rollup, standardize,
                                     text_and_dates)
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, gathered
 from tessera.sources.submissions import write_submission_csv
 from tessera.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def approval_scores(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataF
     """(id, in_holdout, label, probability) for every project with resource lines."""
     data = cut_lineage(approval_features(spark, data_dir))
     train = data.where(F.col("in_holdout") == F.lit(False))
-    model = logistic_l2("features", "label", c, train.count()).fit(train)
+    model = logistic_l2("features", "label", c, train.count()).fit(gathered(train))
     return model.transform(data).select("id", "in_holdout", F.col("label").cast("int").alias("label"),
                                         vector_to_array("probability")[1].alias("probability"))
 

@@ -48,3 +48,24 @@ def test_approval_model_scores_every_unlabelled_project(spark):
     assert list(got.columns) == ["id", "project_is_approved"]
     assert sorted(got.id) == sorted(want.id)
     assert got.project_is_approved.between(0.0, 1.0).all()
+
+
+def test_the_approval_fit_sees_no_more_partitions_than_cores(spark, monkeypatch):
+    from tessera.plans import project_models
+    seen = []
+
+    class Stopped(Exception):
+        pass
+
+    class Counting:
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            raise Stopped
+
+    monkeypatch.setattr(project_models, "approval_features", lambda spark, data_dir: spark.range(80).selectExpr("id", "false AS in_holdout").repartition(40))
+    monkeypatch.setattr(project_models, "logistic_l2", lambda *args: Counting())
+    try:
+        project_models.approval_scores(spark, "")
+    except Stopped:
+        pass
+    assert seen and seen[0] <= spark.sparkContext.defaultParallelism
