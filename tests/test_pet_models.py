@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.vectors import dense_vectors
 from tessera.plans import pet_models as M
 from tessera.plans.pets import pets
 from tests.conftest import data_root
@@ -37,3 +38,9 @@ def test_files_that_do_not_parse_are_set_aside(spark, data_dir):
     inputs = [M.read_table(spark, data_dir, name) for name in ("pets", "pet_files")]
     folder = M.saved(spark, "adoption-model", inputs, lambda path: pytest.fail("the model was fitted again"))
     assert spark.read.parquet(f"{folder}/quarantine").where("status <> 'ok'").count() > 0
+
+
+def test_values_take_their_names_place(spark):
+    rows = spark.createDataFrame([("a", "y", 2.0), ("b", "x", 1.0), ("a", "z", 3.0), ("b", "z", float("nan")), ("a", "other", 9.0)], "pet_id string, feature string, value double")
+    found = dense_vectors(rows, "pet_id", ["x", "y", "z"], -1.0)
+    assert {r.pet_id: str(r.features.toArray().tolist()) for r in found.collect()} == {"a": "[-1.0, 2.0, 3.0]", "b": "[1.0, -1.0, nan]"}
