@@ -108,3 +108,10 @@ def test_fits_see_no_more_partitions_than_cores(rows):
 
     fit_folds(rows.repartition(40), Counting(), 2)
     assert len(seen) == 2 and max(seen) <= rows.sparkSession.sparkContext.defaultParallelism
+
+
+def test_rows_are_paired_without_their_vectors(rows, models, monkeypatch):
+    numbered, number = [], explain.global_row_number
+    monkeypatch.setattr(explain, "global_row_number", lambda df, *args, **options: numbered.append(df) or number(df, *args, **options))
+    explain.permutation_importance(rows, "id", NAMES, [0, 1], lambda df: mean_score(df, models), F.corr("score", "label"), repeats=2)
+    assert numbered and not any("array" in kind or "vector" in kind.lower() for df in numbered for _, kind in df.dtypes)
