listing_hashed_description_terms: count a listing's terms where its text lies

Symptom: The query shuffled every term of every description by listing and bucket, then by listing, then by bucket, far more data than it reads.
Evidence: On 120,000 listings (0.01 GB) 283 MB were written to and read from shuffles in five exchanges; grouping held up to 168 MB in a task.
Fix: Texts are dealt out by listing before they are split, and windows over the sorted terms count them there. Only counts per bucket and finished features are still shuffled by bucket. The support of buckets, also of name terms, no longer removes repeats that cannot occur.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1787 -> 1071 s, shuffle 3.23 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 671 -> 516 MB; at 6 GB of input CPU 10513 -> 4792 s, shuffle 19.87 -> 8.13 GB, spill 7.33 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 256 -> 20 s, peak JVM execution memory of a task 1141 -> 607 MB; with hot keys, at 1 GB of input CPU 1880 -> 1160 s, shuffle 3.23 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 671 -> 516 MB.

@@ -6,7 +6,7 @@ Encoders (caps, codes, kept hash buckets) are fitted on training rows
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_prefix_int
@@ -15,6 +15,7 @@ from tessera.operators.keys import attach_by_keys
 from tessera.operators.ranking import global_row_number
 from tessera.operators.stats import box_stats, describe, equal_width_histogram, exact_quantiles, gaussian_kde
 from tessera.operators.topk import top_k_per_group
+from tessera.session import spread
 from tessera.sources.tables import read_table
 
 MISSING = "missing"
@@ -114,8 +115,8 @@ def hashed_terms(df: DataFrame, col: str, bits: int) -> DataFrame:
 
 
 def keep_supported(features: DataFrame, train: DataFrame, min_rows: int = 2) -> DataFrame:
-    """Keep buckets that are non-zero in at least ``min_rows`` training rows."""
-    support = train.where("__train").select("train_id", "bucket").distinct().groupBy("bucket") \
+    """Keep buckets that are non-zero in at least ``min_rows`` training rows; ``train`` has one row per listing and bucket."""
+    support = train.where("__train").groupBy("bucket") \
         .agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") >= min_rows).select("bucket")
     return features.join(support, "bucket")
 
@@ -129,12 +130,15 @@ def name_term_features(df: DataFrame) -> DataFrame:
 
 
 def description_term_features(df: DataFrame) -> DataFrame:
-    terms = hashed_terms(df, "item_description", 28)
-    per = terms.groupBy("train_id", "bucket").agg(F.count(F.lit(1)).cast("double").alias("raw"),
-                                                  F.first("__train").alias("__train"))
-    from pyspark.sql import Window
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("train_id")))
-    per = per.withColumn("weight", F.col("raw") / norm)
+    # A text is much smaller than its terms: texts are dealt out by listing, and their terms are counted where they arise.
+    terms = hashed_terms(spread(df, "train_id"), "item_description", 28)
+    # Windows over sorted terms hold one listing at a time; grouping would hold all terms of a task.
+    # The terms of a bucket are equal in this order, so each of them gets the count of all.
+    same_bucket = Window.partitionBy("train_id", "bucket").orderBy("bucket")
+    terms = terms.withColumns({"raw": F.count(F.lit(1)).over(same_bucket), "__nth": F.row_number().over(same_bucket)})
+    # Added up over a listing's terms, the counts of their buckets are the sum of squares over its buckets.
+    norm = F.sqrt(F.sum("raw").over(Window.partitionBy("train_id")))
+    per = terms.withColumn("weight", F.col("raw") / norm).where(F.col("__nth") == 1)
     return keep_supported(per, per).select("train_id", "bucket", "weight")
 
 

@@ -58,9 +58,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt to all tasks, for work that is heavy even on a small table."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt to all tasks, for work that is heavy even on a small table; those with equal ``keys`` stay together."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def gathered(rows: DataFrame) -> DataFrame:

@@ -109,6 +109,25 @@ def test_hashed_terms(spark, case):
         assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
 
 
+def test_description_terms_of_a_repeated_listing_count_together(spark):
+    """Listings made up for the test: 1 comes twice, 3 has no price, 4 no terms, and one has no id."""
+    rows = [(1, 5.0, "red red shoe"), (1, 5.0, "red hat"), (2, 9.0, "red shoe"), (3, None, "shoe hat"), (4, 7.0, ""), (None, 4.0, "hat")]
+    df = spark.createDataFrame(rows, "train_id long, price double, item_description string")
+    found = {(r.train_id, r.bucket): r.weight for r in L.description_term_features(df).collect()}
+    terms = {1: Counter(["red", "red", "shoe", "red red", "red shoe", "red", "hat", "red hat"]), 2: Counter(["red", "shoe", "red shoe"]),
+             3: Counter(["shoe", "hat", "shoe hat"]), None: Counter(["hat"])}
+    want = {(i, bucket(t, 28)): n / math.sqrt(sum(v * v for v in c.values())) for i, c in terms.items() for t, n in c.items()
+            if t in ("red", "shoe", "red shoe", "hat")}
+    assert found == pytest.approx(want)
+
+
+def test_description_terms_are_counted_without_a_shuffle_of_their_own(spark, sf001):
+    """Texts go to their listing's task; only counts per bucket, and finished features, are shuffled by bucket."""
+    plan = L.listing_hashed_description_terms(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert {re.sub(r"#\d+L?", "", b) for b in by} == {"train_id", "bucket"}
+
+
 def test_histogram_and_density(spark, case):
     d, raw, f = case
     v = np.log1p(raw.price.dropna().to_numpy())
