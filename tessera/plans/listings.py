listing_hashed_description_terms: split a text into tokens once

Symptom: Splitting descriptions into terms takes most of the query's time.
Evidence: The tokens of a text stood four times in the expression that makes its words and word pairs, so each text was cleaned and split four times over.
Fix: The tokens are a column of their own, and words and pairs are made from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1787 -> 1071 s, shuffle 3.23 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 671 -> 516 MB; at 6 GB of input CPU 10513 -> 4792 s, shuffle 19.87 -> 8.13 GB, spill 7.33 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 256 -> 20 s, peak JVM execution memory of a task 1141 -> 607 MB; with hot keys, at 1 GB of input CPU 1880 -> 1160 s, shuffle 3.23 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 671 -> 516 MB.

@@ -106,10 +106,12 @@ def listing_price_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_terms(df: DataFrame, col: str, bits: int) -> DataFrame:
     """(train_id, bucket, order) of every unigram (order 1) and adjacent pair (order 2) of ``col``."""
-    toks = ascii_alnum_tokens(F.col(col), STOP_WORDS)
+    # The tokens are used several times: as a column of their own they are made once a row.
+    df = df.select("train_id", is_training().alias("__train"), ascii_alnum_tokens(F.col(col), STOP_WORDS).alias("__tokens"))
+    toks = F.col("__tokens")
     grams = F.concat(F.transform(toks, lambda t: F.struct(t.alias("g"), F.lit(1).alias("o"))),
                      F.transform(adjacent_pairs(toks), lambda t: F.struct(t.alias("g"), F.lit(2).alias("o"))))
-    ex = df.select("train_id", is_training().alias("__train"), F.explode(grams).alias("t"))
+    ex = df.select("train_id", "__train", F.explode(grams).alias("t"))
     return ex.select("train_id", "__train", F.pmod(md5_prefix_int(F.col("t.g")), F.lit(1 << bits)).alias("bucket"),
                      F.col("t.o").alias("o"))
 

@@ -128,6 +128,11 @@ def test_description_terms_are_counted_without_a_shuffle_of_their_own(spark, sf0
     assert {re.sub(r"#\d+L?", "", b) for b in by} == {"train_id", "bucket"}
 
 
+def test_a_text_is_split_into_tokens_once(spark, sf001):
+    terms = L.hashed_terms(L.fill_missing(L.listings(spark, sf001)), "name", 29)
+    assert terms._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
 def test_histogram_and_density(spark, case):
     d, raw, f = case
     v = np.log1p(raw.price.dropna().to_numpy())
