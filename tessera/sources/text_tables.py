click_file_ingest: parse click files once for the table and the rejects

Symptom: The load read and parsed all click files once for the unreadable lines and again for the table.
Evidence: For 7 million clicks the files were scanned twice, and within a scan the filter and the columns each parsed a line anew; the two writes took 117 CPU seconds of the query's total.
Fix: Parsed lines are kept on the executors' disks while the two tables are written, then released.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2211 -> 1298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 5.79 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11963 -> 5221 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.40 -> 34.73 GB, longest task 53 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2211 -> 1072 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 5.73 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -22,7 +22,17 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     type; empty fields are null.  ``header`` lines, the column names in order, belong to
     neither table.  Records may be quoted but not go over a line's end.  ``encoding`` is UTF-8,
     ISO-8859-1 or US-ASCII.
+
+    Both tables come from ``parsed_lines``: while that frame is persisted, they read no file and parse nothing.
     """
+    lines = parsed_lines(spark, path, schema, sep, header, encoding, times)
+    fits = F.col(REJECTED).isNull()
+    return lines.where(fits).select(*schema.names), lines.where(~fits).select(f"{REJECTED}.*")
+
+
+def parsed_lines(spark: SparkSession, path: str, schema: StructType, sep: str = ",", header: bool = True, encoding: str = "UTF-8",
+                 times: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
+    """The fields of every line that is no header, and for lines that are no records the line and its file in ``REJECTED``."""
     # The scan leaves a line's bytes as they are, so other encodings are read from them.
     lines = spark.read.text(path).select(F.decode(F.col("value").cast("binary"), encoding).alias("value"), F.col("_metadata.file_path").alias("file"))
     if header:
@@ -30,7 +40,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     options = {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": REJECTED, "timestampNTZFormat": times, "timestampFormat": times}
     parsed = lines.withColumn("record", F.from_csv("value", f"{ddl(schema)}, {REJECTED} string", options))
     good = F.col("record").isNotNull() & F.col(f"record.{REJECTED}").isNull() & (F.trim("value") != "")
-    return parsed.where(good).select(*[F.col(f"record.{c}") for c in schema.names]), parsed.where(~good).select("value", "file")
+    return parsed.select(*[F.col(f"record.{c}") for c in schema.names], F.when(~good, F.struct("value", "file")).alias(REJECTED))
 
 
 def ddl(schema: StructType) -> str:
